@@ -173,10 +173,13 @@ def _ratio(num: Column, den: Column, scale_type: str) -> Column:
 
 
 def kpi_columns(budget: Column, impressions: Column, clicks: Column) -> list[Column]:
-    """CPM, CPC and CTR with exact decimal arithmetic."""
+    """CPM, CPC and CTR with exact decimal arithmetic; no budget gives NULL costs."""
+    def cost(value: Column) -> Column:
+        return F.when(budget.isNotNull(), value)
+
     return [
-        _ratio(budget * F.lit(1000), impressions, "decimal(15,6)").alias("cpm"),
-        _ratio(budget, clicks, "decimal(15,6)").alias("cpc"),
+        cost(_ratio(budget * F.lit(1000), impressions, "decimal(15,6)")).alias("cpm"),
+        cost(_ratio(budget, clicks, "decimal(15,6)")).alias("cpc"),
         _ratio(clicks.cast("decimal(20,0)"), impressions, "decimal(10,6)").alias("ctr"),
     ]
 

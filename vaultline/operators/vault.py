@@ -17,6 +17,7 @@ Business keys are grouped *before* hashing, so MD5 runs once per distinct key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,16 @@ def ghost() -> Column:
     return F.lit(GHOST).cast("timestamp_ntz")
 
 
+def _nothing() -> tuple:
+    return ()
+
+
+# Column expressions are built when a plan is built, not when a spec is
+# declared, so specs can be module constants without an active session.
+Parts = Callable[[], Sequence[Column]]
+Named = Callable[[], Sequence[tuple[str, Column]]]
+
+
 # ---------------------------------------------------------------------------
 # Hubs and links: insert-only, a key keeps the load that first saw it.
 # ---------------------------------------------------------------------------
@@ -51,8 +62,8 @@ class KeyedTable:
     name: str
     hk: str
     business: tuple[str, ...]
-    key_parts: tuple[Column, ...]
-    derived: tuple[tuple[str, Column], ...] = ()
+    key_parts: Parts
+    derived: Named = _nothing
     output: tuple[str, ...] = ()
     # Business columns kept after ``output`` for joins downstream.
     carry: tuple[str, ...] = ()
@@ -60,9 +71,9 @@ class KeyedTable:
     def finish(self, rows: DataFrame) -> DataFrame:
         """Add the hash key, derived columns and record source; order columns."""
         out = rows.select(
-            hash_key(*self.key_parts).alias(self.hk),
+            hash_key(*self.key_parts()).alias(self.hk),
             *self.business,
-            *[expr.alias(n) for n, expr in self.derived],
+            *[expr.alias(n) for n, expr in self.derived()],
             "load_dts",
             F.lit(RECORD_SOURCE).alias("record_source"),
         )
@@ -125,8 +136,8 @@ class HistorySatellite:
     key: str
     hk: str
     attributes: tuple[str, ...]
-    diff_parts: tuple[Column, ...]
-    on_insert: tuple[tuple[str, Column], ...] = ()
+    diff_parts: Parts
+    on_insert: Named = _nothing
     output: tuple[str, ...] = ()
 
 
@@ -160,7 +171,7 @@ def _finish_versions(sat: HistorySatellite, versions: DataFrame) -> DataFrame:
         "load_dts",
         "load_end_dts",
         *sat.attributes,
-        *[expr.alias(n) for n, expr in sat.on_insert],
+        *[expr.alias(n) for n, expr in sat.on_insert()],
         "hash_diff",
         F.lit(RECORD_SOURCE).alias("record_source"),
     )
@@ -184,7 +195,7 @@ def scd2_history(sat: HistorySatellite, incoming: DataFrame) -> DataFrame:
         sat.key,
         F.col("load_ts").alias("load_dts"),
         *sat.attributes,
-        hash_diff(*sat.diff_parts).alias("hash_diff"),
+        hash_diff(*sat.diff_parts()).alias("hash_diff"),
     )
     starts = hashed.withColumn("_prev", F.lag("hash_diff").over(by_key)).filter(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff"))
@@ -222,7 +233,7 @@ def scd2_merge(
     cand = per_load_versions(sat, incoming.withColumn("load_ts", t))
     skipped = cand.filter(F.col("conflict")).select(sat.key)
     hashed = cand.filter(~F.col("conflict")).select(
-        sat.key, *sat.attributes, hash_diff(*sat.diff_parts).alias("hash_diff")
+        sat.key, *sat.attributes, hash_diff(*sat.diff_parts()).alias("hash_diff")
     )
     old = open_rows.select(sat.key, F.col("hash_diff").alias("_old"))
     changed = hashed.join(old, sat.key, "left").filter(
@@ -266,8 +277,8 @@ class DetailSatellite:
     name: str
     link: KeyedTable
     attributes: tuple[str, ...]
-    diff_parts: tuple[Column, ...]
-    values: tuple[tuple[str, Column], ...] = ()
+    diff_parts: Parts
+    values: Named = _nothing
     carry: tuple[str, ...] = ()
     output: tuple[str, ...] = ()
 
@@ -282,7 +293,7 @@ def detail_rows(sat: DetailSatellite, incoming: DataFrame) -> DataFrame:
     for c in sat.link.business:
         not_null = not_null & F.col(c).isNotNull()
     pick = F.struct(
-        hash_diff(*sat.diff_parts).alias("hash_diff"),
+        hash_diff(*sat.diff_parts()).alias("hash_diff"),
         *[F.col(a) for a in sat.attributes],
     )
     grouped = (
@@ -291,14 +302,14 @@ def detail_rows(sat: DetailSatellite, incoming: DataFrame) -> DataFrame:
         .agg(F.min(pick).alias("_pick"))
     )
     out = grouped.select(
-        hash_key(*sat.link.key_parts).alias(sat.link.hk),
+        hash_key(*sat.link.key_parts()).alias(sat.link.hk),
         F.col("load_ts").alias("load_dts"),
         *[F.col(f"_pick.{a}").alias(a) for a in sat.attributes],
         F.col("_pick.hash_diff").alias("hash_diff"),
         F.lit(RECORD_SOURCE).alias("record_source"),
         *sat.carry,
     )
-    for name, expr in sat.values:
+    for name, expr in sat.values():
         out = out.withColumn(name, expr)
     return out.select(*sat.output, *sat.carry) if sat.output else out
 

@@ -32,37 +32,48 @@ def _key(name: str):
     return hash_key(_txt(name))
 
 
+def _geo_parts():
+    return (F.lit(COUNTRY), F.col("geo"), F.col("geo"))
+
+
+def _session_parts():
+    return (_txt("user_id"), ts_text(F.col("session_start")))
+
+
 HUB_USER = KeyedTable(
-    "hub_user", "hub_user_hk", ("user_id",), (_txt("user_id"),),
+    "hub_user", "hub_user_hk", ("user_id",), lambda: (_txt("user_id"),),
     output=("hub_user_hk", "user_id", "load_dts", "record_source"),
 )
 HUB_BANNER = KeyedTable(
-    "hub_banner", "hub_banner_hk", ("banner_id",), (_txt("banner_id"),),
+    "hub_banner", "hub_banner_hk", ("banner_id",), lambda: (_txt("banner_id"),),
     output=("hub_banner_hk", "banner_id", "load_dts", "record_source"),
 )
 HUB_CAMPAIGN = KeyedTable(
-    "hub_campaign", "hub_campaign_hk", ("campaign_id",), (_txt("campaign_id"),),
+    "hub_campaign", "hub_campaign_hk", ("campaign_id",), lambda: (_txt("campaign_id"),),
     output=("hub_campaign_hk", "campaign_id", "load_dts", "record_source"),
 )
 HUB_GEO = KeyedTable(
-    "hub_geo", "hub_geo_hk", ("geo",), (F.lit(COUNTRY), F.col("geo"), F.col("geo")),
-    derived=(("country", F.lit(COUNTRY)), ("region", F.col("geo")), ("city", F.col("geo"))),
+    "hub_geo", "hub_geo_hk", ("geo",), lambda: _geo_parts(),
+    derived=lambda: (("country", F.lit(COUNTRY)), ("region", F.col("geo")), ("city", F.col("geo"))),
     output=("hub_geo_hk", "country", "region", "city", "load_dts", "record_source"),
 )
 HUB_SESSION = KeyedTable(
     "hub_session", "hub_session_hk", ("user_id", "session_start"),
-    (_txt("user_id"), ts_text(F.col("session_start"))),
+    lambda: _session_parts(),
     output=("hub_session_hk", "user_id", "session_start", "load_dts", "record_source"),
 )
 
 LNK_SHOW = KeyedTable(
     "lnk_show", "lnk_show_hk", ("banner_id", "campaign_id", "user_id", "geo", "timestamp"),
-    (_txt("banner_id"), _txt("campaign_id"), _txt("user_id"), F.col("geo"), ts_text(F.col("timestamp"))),
-    derived=(
+    lambda: (
+        _txt("banner_id"), _txt("campaign_id"), _txt("user_id"), F.col("geo"),
+        ts_text(F.col("timestamp")),
+    ),
+    derived=lambda: (
         ("hub_banner_hk", _key("banner_id")),
         ("hub_campaign_hk", _key("campaign_id")),
         ("hub_user_hk", _key("user_id")),
-        ("hub_geo_hk", hash_key(F.lit(COUNTRY), F.col("geo"), F.col("geo"))),
+        ("hub_geo_hk", hash_key(*_geo_parts())),
         ("event_timestamp", F.col("timestamp")),
     ),
     output=(
@@ -73,8 +84,8 @@ LNK_SHOW = KeyedTable(
 )
 LNK_INSTALL = KeyedTable(
     "lnk_install", "lnk_install_hk", ("user_id", "install_timestamp"),
-    (_txt("user_id"), ts_text(F.col("install_timestamp"))),
-    derived=(
+    lambda: (_txt("user_id"), ts_text(F.col("install_timestamp"))),
+    derived=lambda: (
         ("hub_user_hk", _key("user_id")),
         # Installs carry no banner, so there is no attribution.
         ("hub_banner_hk", F.lit(None).cast("string")),
@@ -86,17 +97,17 @@ LNK_INSTALL = KeyedTable(
 )
 LNK_ACTION = KeyedTable(
     "lnk_action", "lnk_action_hk", ("user_id", "session_start"),
-    (_txt("user_id"), ts_text(F.col("session_start"))),
-    derived=(
+    lambda: _session_parts(),
+    derived=lambda: (
         ("hub_user_hk", _key("user_id")),
-        ("hub_session_hk", hash_key(_txt("user_id"), ts_text(F.col("session_start")))),
+        ("hub_session_hk", hash_key(*_session_parts())),
     ),
     output=("lnk_action_hk", "hub_user_hk", "hub_session_hk", "load_dts", "record_source"),
 )
 LNK_BANNER_CAMPAIGN = KeyedTable(
     "lnk_banner_campaign", "lnk_banner_campaign_hk", ("banner_id", "campaign_id"),
-    (_txt("banner_id"), _txt("campaign_id")),
-    derived=(("hub_banner_hk", _key("banner_id")), ("hub_campaign_hk", _key("campaign_id"))),
+    lambda: (_txt("banner_id"), _txt("campaign_id")),
+    derived=lambda: (("hub_banner_hk", _key("banner_id")), ("hub_campaign_hk", _key("campaign_id"))),
     output=("lnk_banner_campaign_hk", "hub_banner_hk", "hub_campaign_hk", "load_dts", "record_source"),
 )
 
@@ -108,8 +119,8 @@ def _date_txt(name: str):
 SAT_USER = HistorySatellite(
     "sat_user", "user_id", "hub_user_hk",
     ("segment", "tariff", "date_create", "date_end"),
-    (F.col("segment"), F.col("tariff"), _date_txt("date_create"), _date_txt("date_end")),
-    on_insert=(("is_active", F.col("date_end").isNull()),),
+    lambda: (F.col("segment"), F.col("tariff"), _date_txt("date_create"), _date_txt("date_end")),
+    on_insert=lambda: (("is_active", F.col("date_end").isNull()),),
     output=(
         "hub_user_hk", "load_dts", "load_end_dts", "segment", "tariff", "date_create",
         "date_end", "is_active", "hash_diff", "record_source", "user_id",
@@ -118,7 +129,7 @@ SAT_USER = HistorySatellite(
 SAT_BANNER = HistorySatellite(
     "sat_banner", "banner_id", "hub_banner_hk",
     ("creative_type", "message", "size", "target_audience_segment"),
-    (F.col("creative_type"), F.col("message"), F.col("size"), F.col("target_audience_segment")),
+    lambda: (F.col("creative_type"), F.col("message"), F.col("size"), F.col("target_audience_segment")),
     output=(
         "hub_banner_hk", "load_dts", "load_end_dts", "creative_type", "message", "size",
         "target_audience_segment", "hash_diff", "record_source", "banner_id",
@@ -144,8 +155,8 @@ def total_budget(daily, start, end):
 SAT_CAMPAIGN = HistorySatellite(
     "sat_campaign", "campaign_id", "hub_campaign_hk",
     ("daily_budget", "start_date", "end_date"),
-    (_txt("daily_budget"), _date_txt("start_date"), _date_txt("end_date")),
-    on_insert=(
+    lambda: (_txt("daily_budget"), _date_txt("start_date"), _date_txt("end_date")),
+    on_insert=lambda: (
         ("total_budget", total_budget(F.col("daily_budget"), F.col("start_date"), F.col("end_date"))),
         ("status", campaign_status(F.col("start_date"), F.col("end_date"), F.to_date("load_dts"))),
     ),
@@ -158,21 +169,21 @@ SAT_CAMPAIGN = HistorySatellite(
 SAT_SHOW_DETAIL = DetailSatellite(
     "sat_show_detail", LNK_SHOW,
     ("placement", "device_type", "os", "is_clicked"),
-    (F.col("placement"), F.col("device_type"), F.col("os"), _txt("is_clicked")),
+    lambda: (F.col("placement"), F.col("device_type"), F.col("os"), _txt("is_clicked")),
     # Stored as a flag: only the value 1 means clicked.
-    values=(("is_clicked", F.col("is_clicked") == 1),),
+    values=lambda: (("is_clicked", F.col("is_clicked") == 1),),
     carry=("campaign_id", "timestamp"),
     output=("lnk_show_hk", "load_dts", "placement", "device_type", "os", "is_clicked", "hash_diff", "record_source"),
 )
 SAT_INSTALL_DETAIL = DetailSatellite(
     "sat_install_detail", LNK_INSTALL,
-    ("source",), (F.col("source"),),
+    ("source",), lambda: (F.col("source"),),
     output=("lnk_install_hk", "load_dts", "source", "hash_diff", "record_source"),
 )
 SAT_ACTION_DETAIL = DetailSatellite(
     "sat_action_detail", LNK_ACTION,
-    ("actions",), (F.col("actions"),),
-    values=(("action_type", F.col("actions")), ("action_detail", F.lit(None).cast("string"))),
+    ("actions",), lambda: (F.col("actions"),),
+    values=lambda: (("action_type", F.col("actions")), ("action_detail", F.lit(None).cast("string"))),
     output=("lnk_action_hk", "load_dts", "action_type", "action_detail", "hash_diff", "record_source"),
 )
 

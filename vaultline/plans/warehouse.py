@@ -23,18 +23,26 @@ from vaultline.sources import feeds as fd
 class Deliveries:
     """Raw, staged, rejected and cleansed rows of the six feeds.
 
-    ``day`` (``yyyy-MM-dd``) keeps only the files delivered that day; without it
+    ``day`` (``yyyy-MM-dd``) keeps only the files delivered that day; ``through``
+    keeps the files delivered up to and including that day. Without either,
     every delivery is included, each row stamped with its own load time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, day: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, day: str | None = None, through: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.day = day
+        self.through = through
 
     def raw(self, feed: fd.Feed) -> DataFrame:
         rows = fd.read_feed(self.spark, self.root, feed)
-        return fd.for_delivery(rows, self.day) if self.day else rows
+        if self.day:
+            rows = fd.for_delivery(rows, self.day)
+        if self.through:
+            rows = fd.delivered_through(rows, self.through)
+        return rows
 
     def staged(self, feed: fd.Feed) -> DataFrame:
         return staged_rows(self.raw(feed), feed)

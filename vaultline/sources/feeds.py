@@ -168,3 +168,12 @@ def for_delivery(raw: DataFrame, day: str) -> DataFrame:
     Written as a prefix test so the filter reaches the Parquet scan.
     """
     return raw.filter(F.col("src_file").startswith(f"{day}/"))
+
+
+def delivered_through(raw: DataFrame, day: str) -> DataFrame:
+    """Rows of files delivered on or before ``day``.
+
+    Object keys start with the ISO delivery date, so a string bound on
+    ``src_file`` is exact and reaches the Parquet scan as a pushed filter.
+    """
+    return raw.filter(F.col("src_file") < f"{day}/\uffff")
