@@ -8,6 +8,7 @@ narrow map over the rows to score.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import shows as sh
 from vaultline.plans.report_jobs import show_key, unique_installs
 from vaultline.plans.warehouse import Deliveries
+from vaultline.session import checkpoint_ready
 from vaultline.sources import feeds as fd
 
 # Shows of these UTC days train the click model; the next days are scored.
@@ -35,19 +37,23 @@ def fit_logistic(
 
     Unseen or NULL categories at scoring time map to an extra "unknown" slot.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in categorical],
-        outputCols=[f"{c}_oh" for c in categorical],
-        handleInvalid="keep",
+    stages = []
+    if categorical:
+        stages += [
+            StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
+        ]
+        stages.append(
+            OneHotEncoder(
+                inputCols=[f"{c}_ix" for c in categorical],
+                outputCols=[f"{c}_oh" for c in categorical],
+                handleInvalid="keep",
+            )
+        )
+    stages.append(
+        VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + list(numeric), outputCol="features")
     )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in categorical] + list(numeric), outputCol="features"
-    )
-    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    stages.append(LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=50))
+    return Pipeline(stages=stages).fit(train)
 
 
 def positive_probability() -> Column:
@@ -81,16 +87,69 @@ def click_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Pseudo-count of the prior in the smoothed per-value click rates.
+PRIOR_WEIGHT = 200.0
+
+
+def target_encode(train: DataFrame, rows: DataFrame, columns: tuple[str, ...], label: str) -> DataFrame:
+    """Replace each categorical column by the log-odds of its smoothed training rate.
+
+    Rates shrink towards the overall rate with ``PRIOR_WEIGHT`` pseudo-rows, so
+    rare values carry little weight. The per-value tables have one row per
+    distinct value and are joined back (broadcast by adaptive execution).
+    """
+    prior = train.agg(F.avg(label).alias("p")).first()["p"] or 0.0
+    out = rows
+    for c in columns:
+        stats = train.groupBy(c).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        rate = (F.col("_s") + F.lit(PRIOR_WEIGHT * prior)) / (F.col("_n") + F.lit(PRIOR_WEIGHT))
+        table = stats.select(c, F.log(rate / (F.lit(1.0) - rate)).alias(f"{c}_te"))
+        out = out.join(table, c, "left")
+    default = math.log(prior / (1 - prior)) if 0.0 < prior < 1.0 else 0.0
+    return out.fillna({f"{c}_te": default for c in columns})
+
+
+# Training rows are encoded out of fold, so weights are fitted on rates that
+# did not see the row's own label.
+FOLDS = 5
+
+
+def target_encode_out_of_fold(train: DataFrame, columns: tuple[str, ...], label: str, key: str) -> DataFrame:
+    """Training rows with each column's smoothed rate computed from the other folds."""
+    prior = train.agg(F.avg(label).alias("p")).first()["p"] or 0.0
+    out = train.withColumn("_fold", F.abs(F.xxhash64(key)) % FOLDS)
+    for c in columns:
+        total = train.groupBy(c).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        per_fold = out.groupBy(c, "_fold").agg(F.sum(label).alias("_sf"), F.count(F.lit(1)).alias("_nf"))
+        rest_s = F.col("_s") - F.col("_sf")
+        rest_n = F.col("_n") - F.col("_nf")
+        rate = (rest_s + F.lit(PRIOR_WEIGHT * prior)) / (rest_n + F.lit(PRIOR_WEIGHT))
+        out = (
+            out.join(total, c, "left")
+            .join(per_fold, [c, "_fold"], "left")
+            .withColumn(f"{c}_te", F.log(rate / (F.lit(1.0) - rate)))
+            .drop("_s", "_n", "_sf", "_nf")
+        )
+    return out.drop("_fold")
+
+
 def click_model(spark: SparkSession, root: str) -> DataFrame:
-    """p_click for every show of the scoring days, learned from earlier days."""
+    """p_click for every show of the scoring days, learned from earlier days.
+
+    Each context feature becomes its smoothed training click rate (as
+    log-odds); a logistic regression weighs the features.
+    """
+    checkpoint_ready(spark)
     rows = click_features(spark, root)
-    train = rows.filter(F.col("event_date").between(*CLICK_TRAIN_DAYS)).persist()
-    model = fit_logistic(train, CLICK_FEATURES, (), "label")
-    train.unpersist()
-    score = rows.filter(F.col("event_date").between(*CLICK_SCORE_DAYS))
-    return model.transform(score).select(
-        "show_key", positive_probability().alias("p_click")
-    )
+    # The training rows feed every encoding join; cutting their lineage keeps
+    # the plans small and lets a lost executor resume from the checkpoint.
+    train = rows.filter(F.col("event_date").between(*CLICK_TRAIN_DAYS)).checkpoint()
+    encoded_train = target_encode_out_of_fold(train, CLICK_FEATURES, "label", "show_key").checkpoint()
+    features = tuple(f"{c}_te" for c in CLICK_FEATURES)
+    model = fit_logistic(encoded_train, (), features, "label")
+    score = target_encode(train, rows.filter(F.col("event_date").between(*CLICK_SCORE_DAYS)), CLICK_FEATURES, "label")
+    scored = model.transform(score).select("show_key", positive_probability().alias("p_click"))
+    return scored
 
 
 def install_features(spark: SparkSession, root: str) -> DataFrame:
