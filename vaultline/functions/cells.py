@@ -59,25 +59,33 @@ def parse_iso_timestamp(raw: Column) -> Column:
     """ISO 8601 date-time converted to a UTC ``timestamp_ntz``.
 
     A value without an offset is taken as UTC. The fraction is kept to the
-    microsecond. Dates or times that do not exist give NULL.
+    microsecond. Dates or times that do not exist give NULL. Once the shape
+    is checked, the fields sit at fixed positions, so only the fraction and
+    the offset need a pattern.
     """
     ok = present(raw).rlike(_TS_RE)
 
-    def g(i: int) -> Column:
-        return _group(raw, _TS_RE, i)
-
-    seconds = F.when(g(7) == "", F.lit("0")).otherwise(g(7))
-    fraction = F.substring(F.concat(g(9), F.lit("000000")), 1, 6)
+    def at(pos: int, n: int) -> Column:
+        return F.substring(raw, pos, n).cast("int")
+
+    n = F.length(raw)
+    # A '+' or '-' six characters from the end can only start an offset.
+    sign_char = F.substring(raw, -6, 1)
+    has_offset = sign_char.isin("+", "-")
+    tail = F.when(has_offset, F.lit(6)).when(raw.endswith("Z"), F.lit(1)).otherwise(F.lit(0))
+    has_seconds = F.substring(raw, 17, 1) == ":"
+    seconds = F.when(has_seconds, F.substring(raw, 18, 2)).otherwise(F.lit("00"))
+    digits = F.when(
+        F.substring(raw, 20, 1) == ".", raw.substr(F.lit(21), n - F.lit(20) - tail)
+    ).otherwise(F.lit(""))
+    fraction = F.substring(F.concat(digits, F.lit("000000")), 1, 6)
     sec = F.concat(seconds, F.lit("."), fraction).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"),
-        g(4).cast("int"), g(5).cast("int"), sec,
-    )
-    sign = F.when(g(11) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        g(12) != "", sign * (g(12).cast("int") * 60 + g(13).cast("int"))
-    ).otherwise(F.lit(0))
-    offset_ok = (g(12) == "") | ((g(12).cast("int") <= 23) & (g(13).cast("int") <= 59))
+    local = F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), sec)
+    off_h = F.substring(raw, -5, 2).cast("int")
+    off_m = F.substring(raw, -2, 2).cast("int")
+    sign = F.when(sign_char == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(has_offset, sign * (off_h * 60 + off_m)).otherwise(F.lit(0))
+    offset_ok = ~has_offset | ((off_h <= 23) & (off_m <= 59))
     valid = ok & (seconds.cast("int") < 60) & offset_ok
     return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
 

@@ -46,13 +46,18 @@ def typed_with_verdict(raw: DataFrame, feed: Feed) -> DataFrame:
 
     ``_reject`` is NULL for an accepted row, else the first failing column,
     the reason (``missing`` or ``unparseable``) and the delivered text.
+    Cells are parsed in one projection and judged in the next; the optimizer
+    keeps the two apart rather than parse a cell twice.
     """
-    typed, checks = [], []
+    parsed = raw.select(
+        *[F.col(p) for p in PROVENANCE],
+        *[F.col(c.name).alias(_raw(c)) for c in feed.columns],
+        *[parse_cell(c, F.col(c.name)).alias(c.name) for c in feed.columns],
+    )
+    checks = []
     for c in feed.columns:
-        src = F.col(c.name)
-        value = parse_cell(c, src)
-        typed.append(value.alias(c.name))
-        reason = cells.verdict(src, value, c.required, c.lenient)
+        src = F.col(_raw(c))
+        reason = cells.verdict(src, F.col(c.name), c.required, c.lenient)
         checks.append(
             F.when(
                 reason.isNotNull(),
@@ -63,28 +68,39 @@ def typed_with_verdict(raw: DataFrame, feed: Feed) -> DataFrame:
                 ),
             )
         )
-    return raw.select(
+    return parsed.select(
         *[F.col(p) for p in PROVENANCE],
-        *typed,
+        *feed.names,
         load_time(delivery_date(F.col("src_file"))).alias("load_ts"),
         F.coalesce(*checks).alias(REJECT),
     )
 
 
+def _raw(c: FeedColumn) -> str:
+    return f"_raw_{c.name}"
+
+
+def _judged(raw: DataFrame, feed: Feed, accepted: bool) -> DataFrame:
+    """Accepted or rejected typed rows, each cell parsed once.
+
+    The filter refers to the task id, which the optimizer cannot move, so it
+    stays above the parsing projection instead of being pushed below it and
+    repeating the parse in the filter.
+    """
+    typed = typed_with_verdict(raw, feed).withColumn("_task", F.spark_partition_id())
+    verdict = F.col(REJECT).isNull() if accepted else F.col(REJECT).isNotNull()
+    return typed.filter(verdict & (F.col("_task") >= 0)).drop("_task")
+
+
 def staged_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Accepted rows in the staging shape (provenance, typed columns, load_ts)."""
-    return (
-        typed_with_verdict(raw, feed)
-        .filter(F.col(REJECT).isNull())
-        .select(*PROVENANCE, *feed.names, "load_ts")
-    )
+    return _judged(raw, feed, accepted=True).select(*PROVENANCE, *feed.names, "load_ts")
 
 
 def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Rejected rows: provenance, feed stem, first failing column, reason, raw text."""
     return (
-        typed_with_verdict(raw, feed)
-        .filter(F.col(REJECT).isNotNull())
+        _judged(raw, feed, accepted=False)
         .select(
             *PROVENANCE,
             file_stem(F.col("src_file")).alias("feed"),
