@@ -136,7 +136,8 @@ VAULT_RULES = {
 
 
 def _warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(Deliveries(spark, root))
+    """The whole vault; each feed is typed once and reused by all its tables."""
+    return Warehouse(Deliveries(spark, root, reuse=True))
 
 
 def row_counts(w: Warehouse) -> DataFrame:
@@ -214,8 +215,8 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
 
     Covers the staged feeds of every delivery and the loaded vault tables.
     """
-    d = Deliveries(spark, root)
-    w = Warehouse(d)
+    w = _warehouse(spark, root)
+    d = w.d
     staged = [
         q.column_violations("staging", f.table, d.staged(f), STAGING_RULES[f.table]) for f in fd.FEEDS
     ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,21 @@ class Deliveries:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, day: str | None = None, through: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        day: str | None = None,
+        through: str | None = None,
+        reuse: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.day = day
         self.through = through
+        # With ``reuse``, each feed is typed once per job and kept (memory,
+        # then disk) for every table built from it; lost blocks are recomputed.
+        self.reuse = reuse
+        self._kept: dict[str, DataFrame] = {}
 
     def raw(self, feed: fd.Feed) -> DataFrame:
         rows = fd.read_feed(self.spark, self.root, feed)
@@ -51,7 +61,12 @@ class Deliveries:
         return rejected_rows(self.raw(feed), feed)
 
     def cleansed(self, feed: fd.Feed) -> DataFrame:
-        return cleansed_rows(self.staged(feed), feed)
+        if not self.reuse:
+            return cleansed_rows(self.staged(feed), feed)
+        if feed.table not in self._kept:
+            rows = cleansed_rows(self.staged(feed), feed)
+            self._kept[feed.table] = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept[feed.table]
 
     def calendar(self) -> business.LoadCalendar:
         """First and last delivery date over all six feeds (one small job)."""
