@@ -1,0 +1,30 @@
+"""JDBC round trip against an in-memory Derby database living inside the JVM."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from vaultline.sources import feeds as fd
+from vaultline.sources.jdbc import read_jdbc_table, refresh_jdbc_table
+
+URL = "jdbc:derby:memory:vaultline_test;create=true"
+DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_full_refresh_and_partitioned_read(spark, small):
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(DRIVER["driver"])
+    except Exception:
+        pytest.skip("no embedded Derby driver on the classpath")
+    rows = fd.read_feed(spark, small, fd.CAMPAIGNS).select(
+        F.col("src_line").alias("line_no"), F.col("campaign_id"), F.col("daily_budget")
+    )
+    refresh_jdbc_table(rows, URL, "campaign_feed", DRIVER)
+    refresh_jdbc_table(rows, URL, "campaign_feed", DRIVER)  # a second refresh replaces, not appends
+    back = read_jdbc_table(
+        spark, URL, "campaign_feed", ["LINE_NO", "CAMPAIGN_ID"], partition_column="LINE_NO",
+        bounds=(0, 500), partitions=4, properties=DRIVER,
+    )
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == rows.count()

@@ -1,0 +1,54 @@
+"""Relational tables over JDBC: partitioned reads and full-refresh writes.
+
+A partitioned read splits the key range into ``partitions`` parallel queries,
+so one task never pulls the whole table. A full refresh truncates the target
+and inserts the rows, keeping the table's definition (and its grants).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    columns: Sequence[str] = (),
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 8,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read chosen columns of a table, in parallel when a numeric key is given."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column and bounds:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", bounds[0])
+            .option("upperBound", bounds[1])
+            .option("numPartitions", partitions)
+        )
+    df = reader.load()
+    return df.select(*columns) if columns else df
+
+
+def refresh_jdbc_table(
+    df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 10000
+) -> None:
+    """Replace every row of ``table`` with ``df``, keeping the table definition."""
+    writer = (
+        df.write.format("jdbc")
+        .mode("overwrite")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("truncate", "true")
+        .option("batchsize", batch_size)
+    )
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
