@@ -295,3 +295,15 @@ def late_show_report(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(DAY, "lag_days")
         .agg(F.count(F.lit(1)).alias("show_rows"))
     )
+
+
+def staging_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per delivery date, feed, failing column and reason.
+
+    A daily view of feed quality: a new format or a broken export shows up
+    as a jump in one (feed, column, reason) line.
+    """
+    rejects = staging_rejects(spark, root)
+    return rejects.groupBy(
+        fd.delivery_date(F.col("src_file")).alias(DAY), "feed", "column_name", "reason"
+    ).agg(F.count(F.lit(1)).alias("rejected_rows"))

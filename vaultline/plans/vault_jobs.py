@@ -171,3 +171,21 @@ def scd2_merge_counts(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def campaign_effectivity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign and load date: linked banner pairs and how many were effective."""
+    w = Warehouse(Deliveries(spark, root))
+    eff = w.table("sat_eff_banner_campaign")
+    pairs = w.table("lnk_banner_campaign").select("lnk_banner_campaign_hk", "hub_campaign_hk")
+    campaigns = w.table("hub_campaign").select("hub_campaign_hk", "campaign_id")
+    return (
+        eff.join(pairs, "lnk_banner_campaign_hk")
+        .groupBy("hub_campaign_hk", F.to_date("load_dts").alias("load_date"))
+        .agg(
+            F.count(F.lit(1)).alias("linked_pairs"),
+            F.count_if("is_effective").alias("effective_pairs"),
+        )
+        .join(campaigns, "hub_campaign_hk")
+        .select("campaign_id", "load_date", "linked_pairs", "effective_pairs")
+    )
