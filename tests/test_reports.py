@@ -78,3 +78,20 @@ def test_click_model_beats_group_baseline(spark, data_dir):
     stats = joined.agg(F.avg("p_click").alias("p"), F.avg("label").alias("y")).first()
     assert abs(stats["p"] - stats["y"]) <= 0.2 * stats["y"]
     assert joined.filter((F.col("p_click") < 0) | (F.col("p_click") > 1)).count() == 0
+
+
+def test_quarantine_summary_adds_up(spark, small):
+    summary = job("staging_quarantine_summary")(spark, small)
+    rejects = job("staging_rejects")(spark, small)
+    assert summary.agg(F.sum("rejected_rows")).first()[0] == rejects.count()
+    per_feed = {r["feed"]: r["n"] for r in rejects.groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r["feed"]: r["n"] for r in summary.groupBy("feed").agg(F.sum("rejected_rows").alias("n")).collect()}
+    assert got == per_feed
+
+
+def test_effectivity_daily_counts_every_version(spark, small):
+    daily = job("campaign_effectivity_daily")(spark, small)
+    versions = job("sat_eff_banner_campaign")(spark, small)
+    assert daily.agg(F.sum("linked_pairs")).first()[0] == versions.count()
+    assert daily.agg(F.sum("effective_pairs")).first()[0] == versions.filter("is_effective").count()
+    assert daily.filter(F.col("effective_pairs") > F.col("linked_pairs")).count() == 0
