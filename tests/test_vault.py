@@ -141,3 +141,50 @@ def test_backfill_plus_increment_equals_bulk(spark, small, through, day):
         got_rows = sorted(store.table(name).select(cols).collect())
         want_rows = sorted(want.select(cols).collect())
         assert got_rows == want_rows, name
+
+
+def test_metrics_over_two_loads(spark):
+    """Three shows with one click, then the same three again plus one unclicked show."""
+    l1, l2 = dt.datetime(2024, 3, 1, 3), dt.datetime(2024, 3, 2, 3)
+    event = dt.datetime(2024, 2, 29, 12)
+    # Made-up link rows: four shows of campaign 1 on one day.
+    lnk = spark.createDataFrame(
+        [(f"s{i}", "c", 1, event, l1 if i < 4 else l2) for i in range(1, 5)],
+        "lnk_show_hk string, hub_campaign_hk string, campaign_id int, event_timestamp timestamp_ntz, load_dts timestamp_ntz",
+    )
+    details = spark.createDataFrame(
+        [(f"s{i}", 1, event, load, i == 1) for load in (l1, l2) for i in range(1, 4)] + [("s4", 1, event, l2, False)],
+        "lnk_show_hk string, campaign_id int, timestamp timestamp_ntz, load_dts timestamp_ntz, is_clicked boolean",
+    )
+    sat = spark.createDataFrame(
+        [("c", decimal.Decimal("1000.00"), dt.date(2024, 2, 1), dt.date(2024, 3, 31), "active", l1, vault.GHOST)],
+        "hub_campaign_hk string, daily_budget decimal(15,2), start_date date, end_date date, status string, "
+        "load_dts timestamp_ntz, load_end_dts timestamp_ntz",
+    )
+    cal = business.LoadCalendar(dt.date(2024, 3, 1), dt.date(2024, 3, 2))
+    default = {r["lnk_show_hk"]: r for r in business.show_metrics_history(lnk, details, sat, cal).collect()}
+    assert default["s1"]["cpm_calculated"] == decimal.Decimal("333333.333333")
+    assert default["s1"]["load_dts"] == l1
+    assert default["s4"]["load_dts"] == l2
+    assert (default["s4"]["cpm_calculated"], default["s4"]["cpc_calculated"], default["s4"]["ctr"]) == (
+        decimal.Decimal("142857.142857"), decimal.Decimal("500.000000"), decimal.Decimal("0.285714"))
+    once = {r["lnk_show_hk"]: r for r in business.show_metrics_history(lnk, details, sat, cal, latest_detail=True).collect()}
+    assert (once["s4"]["cpm_calculated"], once["s4"]["cpc_calculated"], once["s4"]["ctr"]) == (
+        decimal.Decimal("250000.000000"), decimal.Decimal("1000.000000"), decimal.Decimal("0.250000"))
+
+
+def test_effectivity_dates_only(spark):
+    """A campaign stored as draft never becomes effective unless dates alone decide."""
+    l1 = dt.datetime(2024, 3, 1, 3)
+    pairs = spark.createDataFrame([("p", "c", l1)], "lnk_banner_campaign_hk string, hub_campaign_hk string, load_dts timestamp_ntz")
+    sat = spark.createDataFrame(
+        [("c", decimal.Decimal("1.00"), dt.date(2024, 3, 2), dt.date(2024, 3, 5), "draft", l1, vault.GHOST)],
+        "hub_campaign_hk string, daily_budget decimal(15,2), start_date date, end_date date, status string, "
+        "load_dts timestamp_ntz, load_end_dts timestamp_ntz",
+    )
+    cal = business.LoadCalendar(dt.date(2024, 3, 1), dt.date(2024, 3, 3))
+    stored = business.effectivity_history(pairs, sat, cal).orderBy("load_dts").collect()
+    assert [r["is_effective"] for r in stored] == [False, False, False]
+    assert [r["load_end_dts"] for r in stored][-1] == vault.GHOST
+    fresh = business.effectivity_history(pairs, sat, cal, dates_only=True).orderBy("load_dts").collect()
+    assert [r["is_effective"] for r in fresh] == [False, True, True]

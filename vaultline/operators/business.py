@@ -67,7 +67,10 @@ def campaign_version_days(sat_campaign: DataFrame, calendar: LoadCalendar) -> Da
 
 
 def effectivity_history(
-    lnk_banner_campaign: DataFrame, sat_campaign: DataFrame, calendar: LoadCalendar
+    lnk_banner_campaign: DataFrame,
+    sat_campaign: DataFrame,
+    calendar: LoadCalendar,
+    dates_only: bool = False,
 ) -> DataFrame:
     """Every version of the banner-campaign effectivity satellite.
 
@@ -75,6 +78,8 @@ def effectivity_history(
     new open row, so a pair has one row per load from its first load on. A
     pair is effective when its campaign's open version is ``active`` and the
     load date lies within the campaign dates; false without a version.
+    ``dates_only`` ignores the stored status, which goes stale because it is
+    only set when a version is inserted.
     """
     pairs = lnk_banner_campaign.select(
         "lnk_banner_campaign_hk",
@@ -85,7 +90,7 @@ def effectivity_history(
         "hub_campaign_hk",
         "load_date",
         (
-            (F.col("status") == "active")
+            (F.lit(dates_only) | (F.col("status") == "active"))
             & (F.col("start_date") <= F.col("load_date"))
             & (F.col("load_date") <= F.col("end_date"))
         ).alias("_eff"),
@@ -133,12 +138,24 @@ def campaign_daily_counts(show_details: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_counts_by_load(show_details: DataFrame, calendar: LoadCalendar) -> DataFrame:
+def first_details(show_details: DataFrame) -> DataFrame:
+    """The first stored detail row of each show."""
+    first = F.min_by(F.struct(*[c for c in show_details.columns if c != "lnk_show_hk"]), "load_dts")
+    return show_details.groupBy("lnk_show_hk").agg(first.alias("_d")).select("lnk_show_hk", "_d.*")
+
+
+def cumulative_counts_by_load(
+    show_details: DataFrame, calendar: LoadCalendar, latest_detail: bool = False
+) -> DataFrame:
     """(campaign, event day, load date) -> detail rows stored up to that load.
 
     One row per load date from the first load that stored a row for that
-    campaign-day to the last load.
+    campaign-day to the last load. By default every stored row counts, so a
+    re-delivered show counts once per load that stored it; ``latest_detail``
+    counts each show once, from its first stored row.
     """
+    if latest_detail:
+        show_details = first_details(show_details)
     per_load = (
         show_detail_facts(show_details)
         .withColumn("load_date", F.to_date("load_dts"))
@@ -189,6 +206,7 @@ def show_metrics_history(
     show_details: DataFrame,
     sat_campaign: DataFrame,
     calendar: LoadCalendar,
+    latest_detail: bool = False,
 ) -> DataFrame:
     """Every row of the show-metrics satellite after replaying all loads.
 
@@ -214,7 +232,7 @@ def show_metrics_history(
     budgets = campaign_version_days(sat_campaign, calendar).select(
         "hub_campaign_hk", F.col("load_date").alias("score_date"), "daily_budget"
     )
-    counts = cumulative_counts_by_load(show_details, calendar)
+    counts = cumulative_counts_by_load(show_details, calendar, latest_detail)
     keys = scored.select("hub_campaign_hk", "campaign_id", "event_date", "score_date").distinct()
     metrics = (
         keys.join(budgets, ["hub_campaign_hk", "score_date"], "inner")
