@@ -18,8 +18,13 @@ from vaultline.plans import model
 from vaultline.plans.warehouse import Deliveries, Warehouse
 
 
+# Tables built from several vault tables read the same feeds more than once;
+# those jobs type each feed once and reuse it.
+_COMPOSITE = ("sat_eff_banner_campaign", "bsat_show_metrics")
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return Warehouse(Deliveries(spark, root)).contract(name)
+    return Warehouse(Deliveries(spark, root, reuse=name in _COMPOSITE)).contract(name)
 
 
 def hub_user(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +130,7 @@ def _history_sats():
 
 def current_user_versions(spark: SparkSession, root: str) -> DataFrame:
     """The open version of every user, banner and campaign."""
-    w = Warehouse(Deliveries(spark, root))
+    w = Warehouse(Deliveries(spark, root, reuse=True))
     parts = [
         current_rows(w.table(name)).select(
             F.lit(name).alias("satellite"), F.col(hk).alias("hub_hk"), "load_dts", "hash_diff"
@@ -137,8 +142,7 @@ def current_user_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_merge_counts(spark: SparkSession, root: str) -> DataFrame:
     """Versions closed, inserted and keys skipped per load and satellite."""
-    d = Deliveries(spark, root)
-    w = Warehouse(d)
+    w = Warehouse(Deliveries(spark, root, reuse=True))
     cal = w.calendar
     grid = spark.range(1).select(
         F.explode(F.sequence(F.lit(cal.first), F.lit(cal.last))).alias("load_date")
@@ -175,7 +179,7 @@ def scd2_merge_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_effectivity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign and load date: linked banner pairs and how many were effective."""
-    w = Warehouse(Deliveries(spark, root))
+    w = Warehouse(Deliveries(spark, root, reuse=True))
     eff = w.table("sat_eff_banner_campaign")
     pairs = w.table("lnk_banner_campaign").select("lnk_banner_campaign_hk", "hub_campaign_hk")
     campaigns = w.table("hub_campaign").select("hub_campaign_hk", "campaign_id")
