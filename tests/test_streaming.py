@@ -73,3 +73,21 @@ def test_publish_round_trip(spark, small):
     got = decoded.drop("msg_key", "_source")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert decoded.filter(F.col("msg_key") != "CD_user").count() == 0
+
+
+def test_conform_payload_binds_headers(spark, small):
+    from vaultline.sources import feeds as fd
+
+    landed = routing.landed_rows(spark.read.parquet(os.path.join(small, "topic_messages.parquet")))
+    cols = [(c.name, c.raw_header) for c in fd.CAMPAIGNS.columns]
+    campaigns = routing.conform_payload(landed.filter(F.col("source") == "CD_campaign"), cols)
+    assert campaigns.count() > 0
+    # The first header carries a byte-order mark in the messages; it still binds.
+    assert campaigns.filter(F.col("campaign_id").isNull()).count() == 0
+    assert campaigns.filter(F.size("unknown_fields") > 0).count() == 0
+    shows = routing.conform_payload(
+        landed.filter(F.col("source") == "Fct_banners_show"), [(c.name, c.raw_header) for c in fd.SHOWS.columns]
+    )
+    assert shows.filter(F.col("placement").isNotNull()).count() > 0
+    wrong = routing.conform_payload(landed.filter(F.col("source") == "Fct_actions"), cols)
+    assert wrong.filter(F.size("unknown_fields") > 0).count() == wrong.count()

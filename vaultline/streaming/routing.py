@@ -103,3 +103,25 @@ def field_names(messages: DataFrame) -> DataFrame:
     return per_field.join(per_source, "source").select(
         "source", "field", "messages_with_field", "messages_in_source"
     )
+
+
+# A byte-order mark that may prefix the first header of a file.
+_BOM = "\ufeff"
+
+
+def conform_payload(landed: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Bind landed message fields to a feed's columns by header name.
+
+    ``columns`` is ``[(column name, raw header), ...]``. A field that is absent
+    gives NULL; fields the feed does not declare are listed in
+    ``unknown_fields`` so a changed export is visible instead of silently
+    dropped. A byte-order mark before a header is ignored.
+    """
+    keys = F.transform_keys(F.col("payload"), lambda k, v: F.regexp_replace(k, f"^{_BOM}", ""))
+    declared = F.array(*[F.lit(h) for _, h in columns])
+    return landed.withColumn("_fields", keys).select(
+        "topic_partition",
+        "msg_offset",
+        *[F.col("_fields")[h].alias(name) for name, h in columns],
+        F.array_except(F.map_keys("_fields"), declared).alias("unknown_fields"),
+    )
