@@ -24,7 +24,7 @@ _COMPOSITE = ("sat_eff_banner_campaign", "bsat_show_metrics")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return Warehouse(Deliveries(spark, root, reuse=name in _COMPOSITE)).contract(name)
+    return Warehouse(Deliveries(spark, root, reuse=name in _COMPOSITE)).stored(name)
 
 
 def hub_user(spark: SparkSession, root: str) -> DataFrame:

@@ -166,7 +166,7 @@ class Warehouse:
             )
         raise KeyError(name)
 
-    def contract(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
         """A vault table with exactly its stored columns (no carried helpers)."""
         df = self.table(name)
         spec = next(
