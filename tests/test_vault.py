@@ -188,3 +188,17 @@ def test_effectivity_dates_only(spark):
     assert [r["load_end_dts"] for r in stored][-1] == vault.GHOST
     fresh = business.effectivity_history(pairs, sat, cal, dates_only=True).orderBy("load_dts").collect()
     assert [r["is_effective"] for r in fresh] == [False, True, True]
+
+
+def test_detail_rows_changed_only(spark):
+    # Made-up cleansed installs: one install delivered on three days, its source changing once.
+    day = [dt.datetime(2024, 3, d, 3) for d in (2, 3, 4)]
+    ts = dt.datetime(2024, 3, 1, 10)
+    rows = spark.createDataFrame(
+        [(7, ts, "баннер", day[0]), (7, ts, "баннер", day[1]), (7, ts, "органика", day[2])],
+        "user_id long, install_timestamp timestamp_ntz, source string, load_ts timestamp_ntz",
+    )
+    every = vault.detail_rows(model.SAT_INSTALL_DETAIL, rows).collect()
+    assert sorted(r["load_dts"] for r in every) == day
+    changed = vault.detail_rows(model.SAT_INSTALL_DETAIL, rows, changed_only=True).collect()
+    assert sorted((r["load_dts"], r["source"]) for r in changed) == [(day[0], "баннер"), (day[2], "органика")]

@@ -283,11 +283,14 @@ class DetailSatellite:
     output: tuple[str, ...] = ()
 
 
-def detail_rows(sat: DetailSatellite, incoming: DataFrame) -> DataFrame:
+def detail_rows(sat: DetailSatellite, incoming: DataFrame, changed_only: bool = False) -> DataFrame:
     """Rows of all loads in ``incoming``: one per (link key, load_ts).
 
     Grouping is on the link's business columns, so hashing happens once per
     distinct key and load; map-side partial aggregation absorbs repeats.
+    By default a re-delivered row is stored again at every load that carries
+    it; ``changed_only`` keeps a load's row only when its hash differs from
+    the key's previous stored row (a window over one key's few loads).
     """
     not_null = F.lit(True)
     for c in sat.link.business:
@@ -309,6 +312,12 @@ def detail_rows(sat: DetailSatellite, incoming: DataFrame) -> DataFrame:
         F.lit(RECORD_SOURCE).alias("record_source"),
         *sat.carry,
     )
+    if changed_only:
+        by_key = Window.partitionBy(sat.link.hk).orderBy("load_dts")
+        prev = F.lag("hash_diff").over(by_key)
+        out = out.withColumn("_prev", prev).filter(
+            F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff"))
+        ).drop("_prev")
     for name, expr in sat.values():
         out = out.withColumn(name, expr)
     return out.select(*sat.output, *sat.carry) if sat.output else out
