@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import archive, packing, personal_data, quality_model, quality_rules, token_store, toxicity
+from vaultline.llm import archive, decontaminate, packing, personal_data, quality_model, quality_rules, similar, token_store, toxicity
 from vaultline.llm.store import stored
 from vaultline.session import run_dir
 
@@ -46,6 +46,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return _judged(scores, _remainder(5) == 0)
 
 
+def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document and benchmark item that is found in it."""
+    return decontaminate.find_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of exact and near copies that every document belongs to."""
+    return similar.similar_groups(_table(spark, root, "documents"))
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's ids lie in the token files, and their checksum, read back from the files."""
     path = run_dir(spark, "tokens")
