@@ -16,23 +16,19 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     smallest node. Rounds grow with the logarithm of the longest path. A hot
     node's neighbours are never gathered: its minimum is a partial aggregate.
     """
-    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
-    links, last = stored(links, "links"), None
+    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v")
     while True:
         both = links.union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
-        least = links.groupBy("u").agg(F.min("v").alias("m"))
-        hung = links.join(least, "u")
-        links = stored(
-            hung.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-            .select("e.*").where("u != v").distinct(),
-            "links",
-        )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == last:
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        ends = F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = stored(large.join(least, "u").select(F.explode(ends).alias("e")).select("e.*").where("u != v").distinct(), "links")
+        # Done when no node hangs on one that hangs on another, and none on two.
+        nodes = links.groupBy("u").agg(F.count("*").alias("n"))
+        deep = links.select(F.col("v").alias("u"), F.lit(2).alias("n")).join(nodes.select("u"), "u", "left_semi")
+        if nodes.where("n > 1").union(deep).isEmpty():
             break
-        last = now
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import archive, decontaminate, packing, personal_data, quality_model, quality_rules, similar, token_store, toxicity
+from vaultline.llm import archive, decontaminate, packing, personal_data, quality_model, quality_rules, repeats, similar, token_store, toxicity
 from vaultline.llm.store import stored
 from vaultline.session import run_dir
 
@@ -70,6 +70,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(runs)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    left = repeats.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     docs = _table(spark, root, "documents")
