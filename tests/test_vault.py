@@ -143,6 +143,24 @@ def test_backfill_plus_increment_equals_bulk(spark, small, through, day):
         assert got_rows == want_rows, name
 
 
+def test_a_repeated_or_failed_load_changes_nothing(spark, small, monkeypatch):
+    """Loading a date again, also after an attempt that broke off, leaves the tables of one clean load."""
+    from vaultline.session import run_dir
+
+    day = dt.date(2024, 3, 2)
+    store = VaultStore(spark, run_dir(spark, "test-vault"), Warehouse(Deliveries(spark, small, through="2024-03-02")))
+    backfill(store, small, dt.date(2024, 3, 1))
+    with monkeypatch.context() as broken:
+        broken.setattr(VaultStore, "write_open", lambda *_: 1 / 0)  # after the closed versions are written
+        with pytest.raises(ZeroDivisionError):
+            load_increment(store, small, day)
+    load_increment(store, small, day)
+    sizes = {name: store.table(name).count() for name in ("hub_user", "sat_user", "sat_campaign", "lnk_show")}
+    load_increment(store, small, day)
+    assert {name: store.table(name).count() for name in sizes} == sizes
+    assert store.table("sat_user").groupBy("user_id", "load_dts").count().where("count > 1").isEmpty()
+
+
 def test_metrics_over_two_loads(spark):
     """Three shows with one click, then the same three again plus one unclicked show."""
     l1, l2 = dt.datetime(2024, 3, 1, 3), dt.datetime(2024, 3, 2, 3)

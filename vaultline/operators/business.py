@@ -184,9 +184,9 @@ def cumulative_counts_by_load(
 
 
 def _ratio(num: Column, den: Column, scale_type: str) -> Column:
-    """num / den rounded half away from zero to 6 places; 0 when den is 0."""
+    """num / den rounded half away from zero to 6 places; 0 when den is 0, NULL when it doesn't fit."""
     q = F.try_divide(num, den.cast("decimal(20,0)"))
-    return F.when(den > 0, F.round(q, 6)).otherwise(F.lit(0)).cast(scale_type)
+    return F.when(den > 0, F.round(q, 6)).otherwise(F.lit(0)).try_cast(scale_type)
 
 
 def kpi_columns(budget: Column, impressions: Column, clicks: Column) -> list[Column]:

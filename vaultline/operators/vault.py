@@ -27,11 +27,16 @@ from vaultline.functions.hashing import hash_diff, hash_key
 
 # The end of an open version ("ghost date").
 GHOST = dt.datetime(9999, 12, 31, 0, 0, 0)
+
+
+def moment(at: dt.datetime) -> Column:
+    """A wall-clock time as a column; passed as text, so the host's time zone has no part in it."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 RECORD_SOURCE = "cdl_ceh"
 
 
 def ghost() -> Column:
-    return F.lit(GHOST).cast("timestamp_ntz")
+    return moment(GHOST)
 
 
 def _nothing() -> tuple:
@@ -112,7 +117,7 @@ def keyed_new_rows(
         incoming.filter(not_null)
         .select(*spec.business)
         .distinct()
-        .withColumn("load_dts", F.lit(load_ts).cast("timestamp_ntz"))
+        .withColumn("load_dts", moment(load_ts))
     )
     return spec.finish(fresh).join(existing.select(spec.hk), spec.hk, "left_anti")
 
@@ -229,7 +234,7 @@ def scd2_merge(
     version at ``load_ts`` and insert a new one. Keys absent from the load stay
     open. ``open_rows`` are the stored rows with the ghost end date.
     """
-    t = F.lit(load_ts).cast("timestamp_ntz")
+    t = moment(load_ts)
     cand = per_load_versions(sat, incoming.withColumn("load_ts", t))
     skipped = cand.filter(F.col("conflict")).select(sat.key)
     hashed = cand.filter(~F.col("conflict")).select(
@@ -327,7 +332,7 @@ def detail_new_rows(
     sat: DetailSatellite, incoming: DataFrame, existing: DataFrame, load_ts: dt.datetime
 ) -> DataFrame:
     """Incremental form: this load's rows not already stored for this load time."""
-    stamped = incoming.withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
+    stamped = incoming.withColumn("load_ts", moment(load_ts))
     rows = detail_rows(sat, stamped)
     return rows.join(
         existing.select(sat.link.hk, "load_dts"), [sat.link.hk, "load_dts"], "left_anti"

@@ -147,9 +147,9 @@ def campaign_status(start, end, day):
 
 
 def total_budget(daily, start, end):
-    """Daily budget times the inclusive day count, as decimal(15,2)."""
+    """Daily budget times the inclusive day count, as decimal(15,2); NULL when it doesn't fit."""
     days = (F.datediff(end, start) + 1).cast("decimal(10,0)")
-    return (daily * days).cast("decimal(15,2)")
+    return (daily * days).try_cast("decimal(15,2)")
 
 
 SAT_CAMPAIGN = HistorySatellite(

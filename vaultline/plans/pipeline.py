@@ -2,16 +2,14 @@
 
 Storage layout under the vault folder ``V``:
 
-* hubs, links, detail satellites and show metrics are append-only Parquet
-  folders ``V/<table>``; a load appends only rows it has not stored yet;
-* a history-keeping table (``sat_user``, ``sat_banner``, ``sat_campaign``,
-  ``sat_eff_banner_campaign``) keeps closed versions append-only in
-  ``V/<table>/closed`` and its open versions in ``V/<table>/open/as_of=D``, one
-  folder per load. A load reads the latest open folder, appends the versions
-  it closes and writes the next open folder. Only open rows (one per key) are
-  rewritten, never the growing history, and the previous open folder stays
-  intact until the new one is complete.
-* ``V/_reports/load_date=D`` holds each load's counts and quality checks.
+* every attempt at a load writes new folders ``V/<table>/<kind>/<load>`` and
+  changes none that exist. ``rows`` has what it adds to a hub, link, detail
+  satellite or the show metrics; a history-keeping table has the versions it
+  ``closed`` and all versions ``open`` after it;
+* ``V/_reports/<load>`` holds the load's counts and quality checks;
+* ``V/_loads`` names the finished loads. It is written last, so that a failed
+  attempt is never read. A load of a date starts from the state before that
+  date and replaces that date's load and all later ones.
 
 ``backfill`` writes the same layout from the bulk plans for every delivery up
 to a date, so a new vault starts from history in one pass and continues
@@ -21,7 +19,9 @@ incrementally.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import time
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,6 @@ from vaultline.session import run_dir
 from vaultline.sources.sinks import append_counted
 
 HISTORY_TABLES = ("sat_user", "sat_banner", "sat_campaign", "sat_eff_banner_campaign")
-AS_OF = "as_of"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -48,17 +47,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_partition(spark: SparkSession, path: str, column: str) -> str | None:
-    """Name of the greatest ``column=value`` sub-folder, by listing only."""
-    if not path_exists(spark, path):
-        return None
-    p, fs = _jvm_path(spark, path)
-    prefix = f"{column}="
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    values = sorted(n[len(prefix):] for n in names if n.startswith(prefix))
-    return values[-1] if values else None
-
-
 @dataclass
 class VaultStore:
     """A stored vault under ``path``; empty tables take their shape from ``shapes``."""
@@ -66,36 +54,57 @@ class VaultStore:
     spark: SparkSession
     path: str
     shapes: Warehouse
-
-    def _empty(self, name: str) -> DataFrame:
-        return self.shapes.table(name).filter(F.lit(False))
-
-    def _read(self, path: str, name: str) -> DataFrame:
-        if path_exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        return self._empty(name)
+    day: str | None = None
+    load: str | None = None
+    written: set[str] = field(default_factory=set)
+
+    def begin(self, day: dt.date) -> VaultStore:
+        """The vault as a new load of ``day`` sees it."""
+        return replace(self, day=day.isoformat(), load=f"{day.isoformat()}-{uuid.uuid4().hex[:12]}", written=set())
+
+    def publish(self) -> None:
+        """Make everything this load wrote part of the vault."""
+        row = [(self.day, self.load, time.time_ns())]
+        self.spark.createDataFrame(row, "load_date string, load string, at long").coalesce(1).write.mode("append").parquet(f"{self.path}/_loads")
+
+    def loads(self) -> list[str]:
+        """Finished loads in order of their dates; within a load, those before its date."""
+        if not path_exists(self.spark, f"{self.path}/_loads"):
+            return []
+        found: list[tuple[str, str]] = []
+        for row in sorted(self.spark.read.parquet(f"{self.path}/_loads").collect(), key=lambda r: r["at"]):
+            found = [x for x in found if x[0] < row["load_date"]] + [(row["load_date"], row["load"])]
+        return [load for date, load in found if self.day is None or date < self.day]
+
+    def _read(self, name: str, kind: str, loads: list[str]) -> DataFrame:
+        if f"{name}/{kind}" in self.written:
+            loads = [*loads, self.load]
+        if not loads:
+            return self.shapes.table(name).filter(F.lit(False))
+        return self.spark.read.parquet(*(f"{self.path}/{name}/{kind}/{load}" for load in loads))
+
+    def _write(self, name: str, kind: str, rows: DataFrame) -> int:
+        count = append_counted(rows, f"{self.path}/{name}/{kind}/{self.load}")
+        self.written.add(f"{name}/{kind}")
+        return count
 
     def table(self, name: str) -> DataFrame:
         """Every stored row of a table (closed and open versions for history)."""
         if name in HISTORY_TABLES:
-            return self._read(f"{self.path}/{name}/closed", name).unionByName(self.open_rows(name))
-        return self._read(f"{self.path}/{name}", name)
+            return self._read(name, "closed", self.loads()).unionByName(self.open_rows(name))
+        return self._read(name, "rows", self.loads())
 
     def open_rows(self, name: str) -> DataFrame:
-        base = f"{self.path}/{name}/open"
-        latest = latest_partition(self.spark, base, AS_OF)
-        if latest is None:
-            return self._empty(name)
-        return self.spark.read.parquet(f"{base}/{AS_OF}={latest}")
+        return self._read(name, "open", [] if f"{name}/open" in self.written else self.loads()[-1:])
 
     def append(self, name: str, rows: DataFrame) -> int:
-        return append_counted(rows, f"{self.path}/{name}")
+        return self._write(name, "rows", rows)
 
     def close(self, name: str, rows: DataFrame) -> int:
-        return append_counted(rows, f"{self.path}/{name}/closed")
+        return self._write(name, "closed", rows)
 
-    def write_open(self, name: str, rows: DataFrame, day: dt.date) -> int:
-        return append_counted(rows, f"{self.path}/{name}/open/{AS_OF}={day.isoformat()}")
+    def write_open(self, name: str, rows: DataFrame) -> int:
+        return self._write(name, "open", rows)
 
 
 def _counts(table: str, inserted: int, closed: int = 0, skipped: int = 0) -> tuple:
@@ -108,7 +117,7 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
     Order follows the model: hubs, links, satellites, then the business vault,
     each stage reading what the previous ones stored.
     """
-    spark = store.spark
+    spark, store = store.spark, store.begin(day)
     t = dt.datetime.combine(day, dt.time(3, 0))
     incoming = Warehouse(Deliveries(spark, root, day=day.isoformat()))
     rows: list[tuple] = []
@@ -126,13 +135,13 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
         merge = vault.scd2_merge(sat, open_now, incoming.inputs(sat.name), t)
         closed = store.close(sat.name, merge.closed)
         kept = open_now.join(merge.closed.select(sat.key), sat.key, "left_anti")
-        store.write_open(sat.name, kept.unionByName(merge.inserted), day)
+        store.write_open(sat.name, kept.unionByName(merge.inserted))
         inserted = merge.inserted.count()
         rows.append(_counts(sat.name, inserted, closed, merge.skipped.count()))
 
     # Effectivity: close every open row, open one per linked pair.
     eff = "sat_eff_banner_campaign"
-    t_col = F.lit(t).cast("timestamp_ntz")
+    t_col = vault.moment(t)
     closed = store.close(eff, store.open_rows(eff).withColumn("load_end_dts", t_col))
     calendar = business.LoadCalendar(day, day)
     pairs = store.table("lnk_banner_campaign")
@@ -140,7 +149,7 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
     opened = business.effectivity_history(
         pairs.withColumn("load_dts", t_col), campaigns_now.withColumn("load_dts", t_col), calendar
     )
-    rows.append(_counts(eff, store.write_open(eff, opened, day), closed))
+    rows.append(_counts(eff, store.write_open(eff, opened), closed))
 
     # Show metrics: unscored shows whose campaign now has an open version.
     metrics = "bsat_show_metrics"
@@ -155,8 +164,9 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
     out = report.join(checks, "table_name").select(
         "load_date", "table_name", "inserted", "closed", "skipped", F.col("row_count").alias("rows_after"), "is_issue"
     )
-    out.write.mode("overwrite").parquet(f"{store.path}/_reports/load_date={day.isoformat()}")
-    return spark.read.parquet(f"{store.path}/_reports/load_date={day.isoformat()}")
+    out.write.parquet(f"{store.path}/_reports/{store.load}")
+    store.publish()
+    return spark.read.parquet(f"{store.path}/_reports/{store.load}")
 
 
 def score_shows(
@@ -179,7 +189,7 @@ def score_shows(
     )
     return shows.join(counts, ["campaign_id", "event_date"], "left").select(
         "lnk_show_hk",
-        F.lit(t).cast("timestamp_ntz").alias("load_dts"),
+        vault.moment(t).alias("load_dts"),
         *[
             c.alias(n)
             for c, n in zip(
@@ -197,6 +207,7 @@ def score_shows(
 
 def backfill(store: VaultStore, root: str, through: dt.date) -> None:
     """Write every table as loaded through ``through``, from the bulk plans."""
+    store = store.begin(through)
     deliveries = Deliveries(store.spark, root, through=through.isoformat())
     first = deliveries.calendar().first
     w = Warehouse(deliveries, business.LoadCalendar(first, through))
@@ -204,9 +215,10 @@ def backfill(store: VaultStore, root: str, through: dt.date) -> None:
         table = w.table(name)
         if name in HISTORY_TABLES:
             store.close(name, table.filter(F.col("load_end_dts") != vault.ghost()))
-            store.write_open(name, vault.current_rows(table), through)
+            store.write_open(name, vault.current_rows(table))
         else:
             store.append(name, table)
+    store.publish()
 
 
 def run_vault_load(spark: SparkSession, root: str) -> DataFrame:

@@ -273,7 +273,7 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     stacked = reduce(DataFrame.unionByName, [shows, installs, actions])
     return stacked.groupBy("user_id").agg(
         F.sum("s").alias("shows"),
-        F.sum("c").alias("clicks"),
+        F.coalesce(F.sum("c"), F.lit(0)).alias("clicks"),
         F.sum("i").alias("installs"),
         F.count_distinct("session").alias("sessions"),
         F.sum("a").alias("actions"),
@@ -342,7 +342,7 @@ def segment_daily_ctr(spark: SparkSession, root: str) -> DataFrame:
 def users_as_of(spark: SparkSession, root: str, moment: dt.datetime = USERS_AS_OF) -> DataFrame:
     """Each user's attributes as the vault knew them at ``moment``."""
     sat = Warehouse(Deliveries(spark, root)).table("sat_user")
-    m = F.lit(moment).cast("timestamp_ntz")
+    m = F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
     return sat.filter((F.col("load_dts") <= m) & (m < F.col("load_end_dts"))).select(
         "user_id", "segment", "tariff", "date_create", "date_end", "is_active", "load_dts"
     )

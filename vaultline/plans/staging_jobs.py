@@ -30,14 +30,15 @@ DAY = "delivery_date"
 
 
 def _accepted():
-    """The ``accepted`` partition flag (partition values are read back as text)."""
+    """The ``accepted`` flag of a staged row."""
     return F.col("accepted").cast("string") == "true"
 
 
 def stage_feed(deliveries: Deliveries, feed: fd.Feed, out: str) -> str:
     """Stage one feed: write accepted rows and the quarantine, per load.
 
-    Only the delivery dates present in the input are replaced.
+    The delivery dates present in the input are replaced, accepted and rejected
+    rows alike, so a corrected file leaves no old rejects behind.
     """
     path = f"{out}/staging/{feed.table}"
     rows = typed_with_verdict(deliveries.raw(feed), feed).select(
@@ -45,7 +46,7 @@ def stage_feed(deliveries: Deliveries, feed: fd.Feed, out: str) -> str:
         fd.delivery_date(F.col("src_file")).alias(DAY),
         F.col(REJECT).isNull().alias("accepted"),
     )
-    replace_partitions(rows, path, [DAY, "accepted"])
+    replace_partitions(rows, path, [DAY])
     return path
 
 

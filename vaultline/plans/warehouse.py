@@ -52,7 +52,7 @@ class Deliveries:
             rows = fd.for_delivery(rows, self.day)
         if self.through:
             rows = fd.delivered_through(rows, self.through)
-        return fd.spread(rows)
+        return rows
 
     def staged(self, feed: fd.Feed) -> DataFrame:
         return staged_rows(self.raw(feed), feed)

@@ -177,17 +177,3 @@ def delivered_through(raw: DataFrame, day: str) -> DataFrame:
     ``src_file`` is exact and reaches the Parquet scan as a pushed filter.
     """
     return raw.filter(F.col("src_file") < f"{day}/\uffff")
-
-
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Typing feed text is CPU-heavy. A feed held in a few large row groups
-    scans as a few tasks, so it is redistributed round-robin first. A scan
-    that already yields enough tasks, as at any real scale, is left as is:
-    only planning is involved in the check, no job runs.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    return raw.repartition(cores)
