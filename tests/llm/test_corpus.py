@@ -86,7 +86,8 @@ def test_similar_groups_match_all_pairs(docs, rows):
     assert Counter(map(tuple, similar.similar_groups(docs).collect())) == expected
 
 
-def test_repeats_match_all_windows(docs, rows):
+@pytest.mark.parametrize("together", [2000, 1])
+def test_repeats_match_all_windows(docs, rows, together):
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = Counter()
@@ -97,7 +98,7 @@ def test_repeats_match_all_windows(docs, rows):
                 gone[i : i + 200] = True
         runs = int((np.diff(np.concatenate(([0], gone.astype(int)))) > 0).sum())
         expected[doc_id, len(text), int(gone.sum()), runs, bytes(b for b, g in zip(text, gone) if not g)] += 1
-    found = repeats.remove_repeats(docs).collect()
+    found = repeats.remove_repeats(docs, together=together).collect()
     assert Counter((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == expected
 
 

@@ -6,7 +6,9 @@ a stretch. Stretches with equal bytes are repeats as they are and count as one
 from then on. Different stretches with a common key are indexed together: their
 suffixes are sorted into a run-compressed Burrows-Wheeler transform, match
 lengths are taken at the run heads only, and streaming over the text gives all
-the others, one less with every byte.
+the others, one less with every byte. Keys that very many different stretches
+have (a passage in thousands of surroundings) are not indexed at one place:
+Spark counts the codes of all their windows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.store import stored
@@ -46,19 +48,23 @@ def match_lengths(texts: list[bytes]) -> list[np.ndarray]:
     symbols[ends - 1] = 0
     n, longest = len(symbols), int(sizes.max())
     left = np.repeat(ends - 1, sizes) - np.arange(n)
-    padded = np.concatenate([symbols, np.zeros(4, np.uint16)]).astype(np.uint64)
-    key = padded[:n] << np.uint64(48) | padded[1 : n + 1] << np.uint64(32) | padded[2 : n + 2] << np.uint64(16) | padded[3 : n + 3]
-    step = 4
+    padded, key = np.concatenate([symbols, np.zeros(7, np.uint16)]).astype(np.int64), np.zeros(n, np.int64)
+    for k in range(7):  # symbols of 9 bits
+        key = key << 9 | padded[k : n + k]
+    packed = np.concatenate([key, np.zeros(longest + 8, np.int64)])
+    order, slots, rank, step = np.argsort(key, kind="stable"), np.arange(n), np.empty(n, np.int64), 7
+    own, key = order, key[order]
     while True:
-        order = np.argsort(key, kind="stable")
-        own = key[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate(([0], own[1:] != own[:-1]))).astype(np.uint64)
-        if step > longest or int(rank[order[-1]]) == n - 1:
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        rank[own] = np.maximum.accumulate(np.where(new, slots, 0))
+        slots = slots[~new | ~np.append(new[1:], True)]  # only suffixes that are still equal to others are sorted on
+        if step > longest or not len(slots):
             break
-        later = np.zeros(n, np.uint64)
-        later[: max(0, n - step)] = rank[step:] + np.uint64(1)
-        key = rank << np.uint64(32) | later
+        own = order[slots]
+        key = rank[own] << 32 | np.where(own + step < n, rank[np.minimum(own + step, n - 1)] + 1, 0)
+        by = np.argsort(key, kind="stable")
+        own, key = own[by], key[by]
+        order[slots] = own
         step *= 2
 
     before = symbols[order - 1]
@@ -66,13 +72,12 @@ def match_lengths(texts: list[bytes]) -> list[np.ndarray]:
     at = np.flatnonzero(head)
     here, there = order[at], order[at - 1]
     length, open_ = np.zeros(len(at), np.int64), np.flatnonzero(at > 0)
-    wide = np.concatenate([symbols, np.zeros(longest + 64, np.uint16)])
+    bounds = 1 << 9 * np.arange(7)
     while len(open_):
-        reach = length[open_, None] + np.arange(32)
-        same = wide[here[open_, None] + reach] == wide[there[open_, None] + reach]
-        run = np.where(same.all(1), 32, same.argmin(1))
+        differ = packed[here[open_] + length[open_]] ^ packed[there[open_] + length[open_]]
+        run = 7 - np.searchsorted(bounds, differ, "right")
         length[open_] += run
-        open_ = open_[(run == 32) & (length[open_] < np.minimum(left[here[open_]], left[there[open_]]))]
+        open_ = open_[(run == 7) & (length[open_] < np.minimum(left[here[open_]], left[there[open_]]))]
     length = np.minimum(length, np.minimum(left[here], left[there]))
     length[at == 0] = 0
     sampled = np.full(n, -1)
@@ -132,20 +137,44 @@ def _partly_repeated(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     return texts.groupBy(F.pmod("key", F.lit(buckets))).applyInArrow(index, "content bigint, first bigint, last bigint")
 
 
-def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
+def _common_windows(texts: DataFrame, width: int) -> DataFrame:
+    """``content, first, last`` like an index gives, from the code of every window."""
+
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "bytes", 1 << 18):
+                own = piece.column("bytes").to_pylist()
+                sizes = np.array([len(b) for b in own])
+                counts = sizes - width + 1
+                at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                start = at + np.repeat(np.cumsum(sizes) - sizes, counts)
+                code = span_codes(np.frombuffer(b"".join(own), np.uint8), start, start + width, False)
+                yield pa.RecordBatch.from_pydict({
+                    "code": pa.array(code.view(np.int64)), "content": piece.column("content").take(pa.array(np.repeat(np.arange(len(own)), counts))), "at": pa.array(at),
+                })
+
+    windows = stored(texts.mapInArrow(codes, "code bigint, content bigint, at bigint"), "windows")
+    place = F.struct("content", "at")
+    again = windows.groupBy("code").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other").select("code")
+    found = windows.join(again, "code", "left_semi").select("content", "at").distinct()
+    run = F.col("at") - F.row_number().over(Window.partitionBy("content").orderBy("at"))  # the same for successive windows
+    return found.withColumn("run", run).groupBy("content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("last")).drop("run")
+
+
+def remove_repeats(docs: DataFrame, width: int = 200, together: int = 2000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``doc_id, text``.
 
     ``kept`` has the UTF-8 bytes left when each byte goes that a string of
     ``width`` bytes covers which also starts elsewhere, in the same text or
     another. Null texts are empty; shorter texts stay whole. Equal rows are
     copies of each other like any other texts. Other columns are ignored.
+    About ``together`` different stretches are indexed at one place; where more
+    of them have one key, their windows are counted instead.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     stretches = stored(_stretches(rows.select("row", "text"), width), "stretches")
     contents = stored(stretches.groupBy("key", "content").agg(F.count("*").alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("row", "start", "count")).alias("one")), "contents")
-    shared = contents.groupBy("key").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops")).where("kinds > 1 or loops").select("key")
-    wanted = contents.join(shared, "key", "left_semi").select("one.row", F.struct("key", "content", "one.start", "one.count").alias("part"))
-    wanted = wanted.groupBy("row").agg(F.collect_list("part").alias("parts"))
+    shared = stored(contents.groupBy("key").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops")).where("kinds > 1 or loops").select("key", "kinds"), "keys")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,10 +185,17 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
                     out += ((p["key"], p["content"], data[p["start"] : p["start"] + p["count"] + width - 1]) for p in parts)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))], names=["key", "content", "bytes"])
 
-    texts = rows.join(wanted, "row").select("text", "parts").mapInArrow(pick, "key bigint, content bigint, bytes binary")
-    total = contents.count()
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // 20_000)
-    partly = _partly_repeated(texts, width, buckets)
+    def texts(keys: DataFrame) -> DataFrame:
+        wanted = contents.join(keys, "key", "left_semi").select("one.row", F.struct("key", "content", "one.start", "one.count").alias("part"))
+        wanted = wanted.groupBy("row").agg(F.collect_list("part").alias("parts"))
+        return rows.join(wanted, "row").select("text", "parts").mapInArrow(pick, "key bigint, content bigint, bytes binary")
+
+    common = shared.where(F.col("kinds") > together)
+    total = shared.agg(F.sum("kinds")).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // max(1, together))
+    partly = _partly_repeated(texts(shared.where(F.col("kinds") <= together)), width, buckets)
+    if not common.isEmpty():
+        partly = partly.union(_common_windows(texts(common), width))
     repeated = stored(partly.union(contents.where("copies > 1").select("content", F.lit(0).cast("bigint"), F.col("one.count"))), "repeated")
     spans = stretches.join(repeated, "content").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + width - 1).alias("b")))).alias("spans"))
 
