@@ -11,8 +11,8 @@ that pass are compared exactly.
 
 Sets that are equal are one node from the start. Within a block that many sets
 share, pairs are not spelled out: every set is compared with a few drawn at
-random, another few for each block, and sets whose group has not come together
-afterwards are compared across the gaps.
+random, another few for each class of blocks, and sets whose group has not come
+together afterwards are compared across the gaps.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from vaultline.llm.store import stored
 from vaultline.llm.words import mix, shingle_sets, slices
 
 _TINY = 64
+_CLASSES = 4
 
 
 def set_code(codes: np.ndarray) -> int:
@@ -102,7 +103,8 @@ def drawn_pairs(keys: np.ndarray, ids: np.ndarray, draws: int = 2) -> np.ndarray
     size = np.diff(np.append(heads, len(keys)))
     pairs = []
     for k in range(draws):
-        dice = mix(ids.view(np.uint64) ^ mix(keys + np.uint64(k)))
+        # Blocks of one class draw alike, so near copies that share many blocks meet the same few sets in all of them.
+        dice = mix(ids.view(np.uint64) ^ mix(keys % np.uint64(_CLASSES) + np.uint64(k * _CLASSES)))
         low = np.repeat(np.minimum.reduceat(dice, heads), size)
         at = np.flatnonzero(dice == low)
         group = np.repeat(np.arange(len(heads)), size)
