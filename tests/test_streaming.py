@@ -91,3 +91,24 @@ def test_conform_payload_binds_headers(spark, small):
     assert shows.filter(F.col("placement").isNotNull()).count() > 0
     wrong = routing.conform_payload(landed.filter(F.col("source") == "Fct_actions"), cols)
     assert wrong.filter(F.size("unknown_fields") > 0).count() == wrong.count()
+
+
+def test_only_whole_strict_objects_are_routed(spark):
+    """Message values made up for the test."""
+    values = {
+        '{"_source": "CD_user", "a": "1"}': ("CD_user", None),
+        ' {"a": "1"} ': ("unknown", "no_source"),
+        '{"_source": "unknown"}': ("unknown", None),
+        '{"_source": null}': ("unknown", None),
+        "{'_source': 'CD_user'}": ("corrupt", "invalid_json"),
+        '{"_source": "CD_user"} more': ("corrupt", "invalid_json"),
+        '{"a": "1"}, {"a": "2"}': ("corrupt", "invalid_json"),
+        '{"_source": "CD_us': ("corrupt", "invalid_json"),
+        "": ("corrupt", "invalid_json"),
+        "null": ("corrupt", "invalid_json"),
+    }
+    rows = [(0, i, "CD_user", v, None) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, routing.TOPIC_SCHEMA)
+    sources = {r["msg_offset"]: r["source"] for r in routing.decode(messages).collect()}
+    reasons = {r["msg_offset"]: r["reason"] for r in routing.quarantined(messages).collect()}
+    assert {v: (sources[i], reasons.get(i)) for i, v in enumerate(values)} == values

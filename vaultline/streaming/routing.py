@@ -36,7 +36,12 @@ TOPIC_SCHEMA = StructType(
 
 
 def _decoded(value: Column) -> Column:
-    return F.from_json(value, "map<string,string>")
+    """The object as a map; NULL unless the whole value is one object in strict JSON.
+
+    Read as the only element of an array, so text after the object is an error.
+    """
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def quarantined(messages: DataFrame) -> DataFrame:
     """Messages that are not JSON objects or carry no routing tag, with the reason."""
     d = decode(messages)
     reason = F.when(F.col("_obj").isNull(), F.lit("invalid_json")).when(
-        F.col("source") == UNKNOWN, F.lit("no_source")
+        ~F.map_contains_key("_obj", SOURCE_KEY), F.lit("no_source")
     )
     return d.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "topic_partition", "msg_offset", "msg_key", "msg_value", "msg_ts", "reason"
