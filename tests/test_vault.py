@@ -220,3 +220,10 @@ def test_detail_rows_changed_only(spark):
     assert sorted(r["load_dts"] for r in every) == day
     changed = vault.detail_rows(model.SAT_INSTALL_DETAIL, rows, changed_only=True).collect()
     assert sorted((r["load_dts"], r["source"]) for r in changed) == [(day[0], "баннер"), (day[2], "органика")]
+
+
+def test_campaign_budget_type(spark, small):
+    from vaultline.plans.warehouse import Deliveries, Warehouse
+
+    sat = Warehouse(Deliveries(spark, small)).table("sat_campaign")
+    assert dict(sat.dtypes)["daily_budget"] == "decimal(15,2)"

@@ -128,7 +128,8 @@ class Warehouse:
         if name == "sat_banner":
             return self._c(banners, "banner_id", *model.SAT_BANNER.attributes)
         if name == "sat_campaign":
-            return self._c(campaigns, "campaign_id", *model.SAT_CAMPAIGN.attributes)
+            rows = self._c(campaigns, "campaign_id", *model.SAT_CAMPAIGN.attributes)
+            return rows.withColumn("daily_budget", F.col("daily_budget").cast("decimal(15,2)"))
         if name == "sat_show_detail":
             return self.d.cleansed(shows).filter(F.col("is_clicked").isNotNull())
         if name == "sat_install_detail":
