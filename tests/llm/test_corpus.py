@@ -109,6 +109,16 @@ def test_quality_rules_keep_rows_and_columns(docs):
     assert {0, 1, 2, 3, 9, None} <= ids and not ids & {4, 5, 6, 7, 8, 10, 11}
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    debris = lambda seed: words(seed, 80).replace(" ", " <|> ")  # made-up remains of markup
+    texts = [(i, words(i, 80), "en", "good") for i in range(60)] + [(100, debris(100), "en", "small"), (101, words(101, 80), None, None)]
+    texts += [(200 + i, debris(i) if i % 2 else words(i, 80), "de", "mixed") for i in range(40)]
+    table = lambda found: spark.createDataFrame(found, "doc_id bigint, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality_rules.keep_good(table(texts)).collect()}
+    assert kept == {*range(60), 101, *range(200, 240, 2)}
+    assert [r["doc_id"] for r in quality_rules.keep_good(table(texts[59:62])).collect()] == [59, 101]
+
+
 def test_redaction(spark, scratch):
     made_up = "mail jo.x@mail.example.com or +1 (202) 555-0123, card 4111 1111 1111 1111, host 10.0.0.1 and 999.1.1.1"
     spark.createDataFrame([(1, made_up), (2, None), (3, "")], "doc_id bigint, text string").write.parquet(f"{scratch}/d")

@@ -1,8 +1,9 @@
 """Quality rules whose limits follow each language and source.
 
 A rule compares a rate of a text with the usual rates of its (language,
-source) group. The group's quantiles come from a mergeable KLL sketch for each
-task, so a source with a third of all rows costs one small sketch a task.
+source) group, held near those of the language and of the whole corpus. The
+quantiles come from a mergeable KLL sketch for each task, so a source with a
+third of all rows costs one small sketch a task.
 Everything is built from Spark's own functions.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.llm.columns import SPACES, let, unused
+from vaultline.llm.store import stored
 
 #: Each rate, the least distance from its group's upper quartile that counts as unusual, and what it catches.
 RATES = {
@@ -82,21 +84,43 @@ def _rates(m: Column) -> dict[str, Column]:
     }
 
 
-def limits(measured: DataFrame, m: str, spread: float = 3.0) -> DataFrame:
+def limits(measured: DataFrame, m: str, spread: float = 3.0, few: int = 20) -> DataFrame:
     """The upper limit of each rate for every ``lang, source`` group (nulls are a group too).
 
     A limit is the upper quartile plus the larger of ``spread`` times the
     distance between the quartiles and the rate's least distance. Rows that
     fail the base rules don't take part.
+
+    Junk must not set its own limit: a source's limit stays within half a
+    least distance of its language's, and a language's of the whole corpus's.
+    Groups of less than ``few`` rows take the wider limit; so does a small
+    corpus, whose wider limit is the least distance alone. For the corpus the
+    upper quartile is mirrored from the lower half, which junk hardly reaches.
     """
     rates = _rates(F.col(m))
-    sketches = measured.where(~base_failed(F.col(m))).groupBy("lang", "source").agg(
-        *(F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates.items())
+    by_source = stored(
+        measured.where(~base_failed(F.col(m))).groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates.items())),
+        "sketches",
     )
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in RATES]
+    by_lang = stored(by_source.groupBy("lang").agg(*merged), "sketches")
     at = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
-    return sketches.select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *((at(name, 0.75) + F.greatest(spread * (at(name, 0.75) - at(name, 0.25)), F.lit(least))).alias(f"_{name}") for name, least in RATES.items()),
+    enough = lambda name: F.kll_sketch_get_n_double(name) >= few
+
+    def whole(name: str, least: float) -> Column:
+        half = at(name, 0.5) - at(name, 0.25)
+        return F.when(enough(name), at(name, 0.5) + half + F.greatest(2 * spread * half, F.lit(least))).otherwise(F.lit(least))
+
+    def within(name: str, least: float, wider: Column) -> Column:
+        own = at(name, 0.75) + F.greatest(spread * (at(name, 0.75) - at(name, 0.25)), F.lit(least))
+        return F.when(enough(name), F.least(own, wider + least / 2)).otherwise(wider)
+
+    corpus = by_lang.agg(*merged).select(*(whole(name, least).alias(f"_all_{name}") for name, least in RATES.items()))
+    langs = by_lang.crossJoin(F.broadcast(corpus)).select(  # one row
+        F.col("lang").alias("_lang"), *(within(name, least, F.col(f"_all_{name}")).alias(f"_wide_{name}") for name, least in RATES.items())
+    )
+    return by_source.join(langs, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "_lang", F.col("source").alias("_source"), *(within(name, least, F.col(f"_wide_{name}")).alias(f"_{name}") for name, least in RATES.items())
     )
 
 
