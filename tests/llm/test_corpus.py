@@ -145,6 +145,18 @@ def test_benchmark_items_are_found(spark, scratch):
     assert decontaminate.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_half_reworded_items_are_found(spark):
+    items = [words(300 + i, 16).split() for i in range(60)]  # made up, like the documents around them
+    rng = random.Random(5)
+    others = lambda n: [rng.choice(rng.choice(items)) for _ in range(n)]
+    half = lambda item: [w if i >= 12 or i % 3 == 0 else "other" for i, w in enumerate(item)]
+    texts = [(i, " ".join(others(40 + i % 16) + half(item) + others(40))) for i, item in enumerate(items)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, bench).collect()}
+    assert {(i, i) for i in range(60)} <= found
+
+
 @pytest.mark.parametrize("score, label", [(quality_model.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
 def test_scores_on_held_out_labels(spark, data_dir, docs, score, label):
     root = os.path.join(data_dir, "sf0.01")

@@ -23,7 +23,7 @@ from vaultline.llm.words import PUNCTUATION, WHITE_SPACE, slices, word_codes
 
 _BREAKS = WHITE_SPACE + PUNCTUATION
 _STEP = 16  # words; a passage is two steps
-_RANK = 64
+_RANK = 128
 
 
 class Items(NamedTuple):
@@ -68,7 +68,7 @@ def latent_axes(docs: DataFrame, items: Items, seed: int = 11, parts: int = 16)
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, table, passages = shared.value, np.zeros((n, _RANK + 1), np.float32), 0
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 21):
+            for piece in slices(batch, "text", 1 << 20):
                 codes, first = word_codes(piece.column("text"), _BREAKS)
                 if not len(codes):
                     continue
@@ -124,7 +124,7 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, copied: float = 0.7, reworded: float = 0.5, least_words: int = 8, block: int = 5000) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, copied: float = 0.7, reworded: float = 0.5, least_words: int = 8, block: int = 5000) -> DataFrame:
     """``doc_id, item_id, common`` for each document and benchmark item found in it.
 
     ``common`` is the share of the item's words that the document has in the
@@ -133,6 +133,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, copie
     Null texts have no words; items of fewer than ``least_words`` words can't
     be told from ordinary text and are never found. Items are searched in
     blocks of ``block``, each against all documents.
+
+    ``cosine`` only chooses what is compared word by word. A 16-word item with
+    half of its words kept, among 16 other words of equal weight, has 0.35.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     found = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, common double")
@@ -158,7 +161,7 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
         lists = [w.tolist() for w in items.words]
         sets = [set(w) for w in lists]
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 21):
+            for piece in slices(batch, "text", 1 << 20):
                 codes, first = word_codes(piece.column("text"), _BREAKS)
                 if not len(codes):
                     continue
@@ -172,15 +175,22 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
                 best: dict[tuple[int, int], float] = {}
                 for lo in range(0, len(window), 4096):
                     near = np.argwhere(unit(window[lo : lo + 4096]) @ wanted.T >= cosine)
+                    around, of = {}, -1  # the distinct words around one window, by reach
                     for w, part in near.tolist():
                         i, t = int(owner[part]), int(text[lo + w])
                         size = len(lists[i])
                         if best.get((t, i), 0) >= 1:
                             continue
                         at = int(heads[lo + w])
-                        region = codes[max(int(first[t]), at - size) : min(int(first[t + 1]), at + 2 * _STEP + size)].tolist()
-                        if sum(x in sets[i] for x in region) < reworded * size:
+                        if w != of:
+                            around, of = {}, w
+                        reach = 1 << size.bit_length()
+                        if reach not in around:
+                            around[reach] = set(codes[max(int(first[t]), at - reach) : min(int(first[t + 1]), at + 2 * _STEP + reach)].tolist())
+                        # Every distinct word that is missing leaves at least one place of the item unmatched.
+                        if len(sets[i]) - len(sets[i] & around[reach]) > (1 - min(copied, reworded)) * size:
                             continue
+                        region = codes[max(int(first[t]), at - size) : min(int(first[t + 1]), at + 2 * _STEP + size)].tolist()
                         common = common_words(lists[i], region) / size
                         answer = set(lists[i][-max(1, size // 4) :])
                         if common >= copied or common >= reworded and len(answer.intersection(region)) >= 0.75 * len(answer):
