@@ -1,4 +1,4 @@
-"""One job for each corpus operator over the tables ``documents``, ``labels`` and ``pages``.
+"""One job for each corpus operator over the tables ``documents``, ``labels``, ``pages`` and ``benchmark``.
 
 Each takes ``(spark, root)``, applies its operator to the whole table and
 returns a row for each document, page or piece.
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import archive, decontaminate, packing, personal_data, quality_model, quality_rules, repeats, similar, token_store, toxicity
+from vaultline.llm import archive, decontaminate, fingerprints, manifest, packing, personal_data, quality_model, quality_rules, repeats, search, similar, token_store, toxicity
 from vaultline.llm.store import stored
 from vaultline.session import run_dir
 
@@ -106,3 +106,24 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(personal_data.span_text(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
         personal_data.span_text(F.array_sort(F.concat("exact", "added"))).alias("spans"),
     )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of close ones it belongs to."""
+    return fingerprints.fingerprint_groups(_table(spark, root, "documents"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the dataset manifest, checked after a change to one in seven of them."""
+    changed = F.when(_remainder(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proofs = manifest.folded(manifest.manifest(_table(spark, root, "documents"), {"n_chars": changed}))
+    digits = {name: F.lower(F.hex(name)) for name in ("leaf", "subroot", "root", "siblings", "folded_root")}
+    return proofs.select(
+        "doc_id", *(digits[name].alias(name) for name in ("leaf", "subroot", "root")), F.sha2(digits["siblings"].cast("binary"), 256).alias("proof_sha256"),
+        digits["folded_root"].alias("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
