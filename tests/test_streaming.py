@@ -53,7 +53,10 @@ def test_quarantine_and_typed_shows(spark, small):
     assert quarantine.count() == routed.filter(F.col("source").isin("corrupt", "unknown")).count()
     shows = landing.stream_land_typed_shows(spark, small)
     assert shows.count() <= routed.filter(F.col("source") == "Fct_banners_show").count()
-    assert shows.filter(F.col("event_ts").isNull() & F.col("banner_id").isNotNull()).count() >= 0
+    decoded = routing.decode(spark.read.parquet(os.path.join(small, "topic_messages.parquet")))
+    typed = landing.typed_show_columns(decoded.filter(F.col("source") == "Fct_banners_show"))
+    assert shows.exceptAll(typed.filter("_reject is null").select(shows.columns)).count() == 0
+    assert shows.count() == typed.filter("_reject is null").count()
 
 
 def test_publish_round_trip(spark, small):
@@ -75,24 +78,6 @@ def test_publish_round_trip(spark, small):
     assert decoded.filter(F.col("msg_key") != "CD_user").count() == 0
 
 
-def test_conform_payload_binds_headers(spark, small):
-    from vaultline.sources import feeds as fd
-
-    landed = routing.landed_rows(spark.read.parquet(os.path.join(small, "topic_messages.parquet")))
-    cols = [(c.name, c.raw_header) for c in fd.CAMPAIGNS.columns]
-    campaigns = routing.conform_payload(landed.filter(F.col("source") == "CD_campaign"), cols)
-    assert campaigns.count() > 0
-    # The first header carries a byte-order mark in the messages; it still binds.
-    assert campaigns.filter(F.col("campaign_id").isNull()).count() == 0
-    assert campaigns.filter(F.size("unknown_fields") > 0).count() == 0
-    shows = routing.conform_payload(
-        landed.filter(F.col("source") == "Fct_banners_show"), [(c.name, c.raw_header) for c in fd.SHOWS.columns]
-    )
-    assert shows.filter(F.col("placement").isNotNull()).count() > 0
-    wrong = routing.conform_payload(landed.filter(F.col("source") == "Fct_actions"), cols)
-    assert wrong.filter(F.size("unknown_fields") > 0).count() == wrong.count()
-
-
 def test_only_whole_strict_objects_are_routed(spark):
     """Message values made up for the test."""
     values = {
@@ -102,6 +87,11 @@ def test_only_whole_strict_objects_are_routed(spark):
         '{"_source": null}': ("unknown", None),
         "{'_source': 'CD_user'}": ("corrupt", "invalid_json"),
         '{"_source": "CD_user"} more': ("corrupt", "invalid_json"),
+        '{"_source": "CD_user"}] junk': ("corrupt", "invalid_json"),
+        '{"_source": "CD_user"}]': ("corrupt", "invalid_json"),
+        '{"_source": "CD_user"}] {"a": "1"}': ("corrupt", "invalid_json"),
+        '{"_source": "CD_user"}, "end": 1}]': ("corrupt", "invalid_json"),
+        '{"_source": "CD_user", "a": "}]"}': ("CD_user", None),
         '{"a": "1"}, {"a": "2"}': ("corrupt", "invalid_json"),
         '{"_source": "CD_us': ("corrupt", "invalid_json"),
         "": ("corrupt", "invalid_json"),

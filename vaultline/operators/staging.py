@@ -8,11 +8,15 @@ their load time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions import cells
 from vaultline.sources.feeds import (
+    ALL_COLUMNS,
     PROVENANCE,
     Feed,
     FeedColumn,
@@ -41,16 +45,17 @@ def parse_cell(col: FeedColumn, raw: Column) -> Column:
     return cells.present(raw)
 
 
-def typed_with_verdict(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Raw rows with typed columns, ``load_ts`` and a ``_reject`` struct.
+def typed_with_verdict(raw: DataFrame, feed: Feed, keys: Sequence[str] = PROVENANCE) -> DataFrame:
+    """Raw rows with typed columns and a ``_reject`` struct; rows of files also get their ``load_ts``.
 
+    ``keys`` are the columns that say where a row came from; they are kept.
     ``_reject`` is NULL for an accepted row, else the first failing column,
     the reason (``missing`` or ``unparseable``) and the delivered text.
     Cells are parsed in one projection and judged in the next; the optimizer
     keeps the two apart rather than parse a cell twice.
     """
     parsed = raw.select(
-        *[F.col(p) for p in PROVENANCE],
+        *keys,
         *[F.col(c.name).alias(_raw(c)) for c in feed.columns],
         *[parse_cell(c, F.col(c.name)).alias(c.name) for c in feed.columns],
     )
@@ -68,12 +73,8 @@ def typed_with_verdict(raw: DataFrame, feed: Feed) -> DataFrame:
                 ),
             )
         )
-    return parsed.select(
-        *[F.col(p) for p in PROVENANCE],
-        *feed.names,
-        load_time(delivery_date(F.col("src_file"))).alias("load_ts"),
-        F.coalesce(*checks).alias(REJECT),
-    )
+    stamp = [load_time(delivery_date(F.col("src_file"))).alias("load_ts")] if "src_file" in keys else []
+    return parsed.select(*keys, *feed.names, *stamp, F.coalesce(*checks).alias(REJECT))
 
 
 def _raw(c: FeedColumn) -> str:
@@ -117,3 +118,12 @@ def cleansed_rows(staged: DataFrame, feed: Feed) -> DataFrame:
     for name in feed.cleanse_required:
         keep = keep & F.col(name).isNotNull()
     return staged.filter(keep)
+
+
+def side_by_side(staged: dict[str, DataFrame], keys: Sequence[str], *after: str) -> DataFrame:
+    """Staged rows of several feeds in one table: ``keys``, ``feed`` (the file stem), every business column, ``after``.
+
+    Columns that a feed lacks are NULL.
+    """
+    tagged = [rows.withColumn("feed", F.lit(stem)) for stem, rows in staged.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged).select(*keys, "feed", *ALL_COLUMNS, *after)

@@ -30,23 +30,11 @@ from vaultline.operators import business, quality as q, vault
 from vaultline.plans import model
 from vaultline.plans.warehouse import Deliveries, Warehouse
 from vaultline.session import run_dir
-from vaultline.sources.sinks import append_counted
+from vaultline.sources.sinks import append_counted, path_exists
 
 HISTORY_TABLES = ("sat_user", "sat_banner", "sat_campaign", "sat_eff_banner_campaign")
 
 
-def _jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, on any Hadoop-supported file system."""
-    p, fs = _jvm_path(spark, path)
-    return bool(fs.exists(p))
-
-
 @dataclass
 class VaultStore:
     """A stored vault under ``path``; empty tables take their shape from ``shapes``."""

@@ -4,13 +4,14 @@ Every job takes ``(spark, root)``, where ``root`` holds the delivered feed
 tables, and returns a DataFrame. Jobs that persist tables write under a fresh
 folder in the shared working folder (``vaultline.session.run_dir``).
 
-Layout written by ``stage_feeds`` for each feed table ``T``::
+Layout, for each feed table ``T``::
 
-    <out>/staging/T/delivery_date=D/accepted=true|false/part-*.parquet
+    <out>/staging/T/delivery_date=D/part-*.parquet
+    <out>/cleansed/T/delivery_date=D/part-*.parquet
 
-The ``accepted=true`` partition of a date is that load's staging table; the
-``accepted=false`` partition is its quarantine, with the first failing column
-and the reason. Staging scans each feed once and writes both in one job.
+Staging scans each feed once and writes accepted and rejected rows in one job.
+The rejected ones are the date's quarantine: ``accepted`` is false and
+``_reject`` has the first failing column and the reason.
 """
 
 from __future__ import annotations
@@ -20,65 +21,53 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.operators.staging import REJECT, cleansed_rows, typed_with_verdict
+from vaultline.operators.staging import REJECT, cleansed_rows, side_by_side, typed_with_verdict
 from vaultline.plans.warehouse import Deliveries
 from vaultline.session import run_dir
 from vaultline.sources import feeds as fd
-from vaultline.sources.sinks import read_table, replace_partitions
+from vaultline.sources.csv_files import feed_rows
+from vaultline.sources.sinks import DAY, replace_dates
 
-DAY = "delivery_date"
 
+def stage_rows(raw: DataFrame, feed: fd.Feed, out: str, day: str | None = None) -> DataFrame:
+    """Type the raw rows of one feed and write accepted and rejected ones; returns both.
 
-def _accepted():
-    """The ``accepted`` flag of a staged row."""
-    return F.col("accepted").cast("string") == "true"
-
-
-def stage_feed(deliveries: Deliveries, feed: fd.Feed, out: str) -> str:
-    """Stage one feed: write accepted rows and the quarantine, per load.
-
-    The delivery dates present in the input are replaced, accepted and rejected
-    rows alike, so a corrected file leaves no old rejects behind.
+    Replaces the rows of ``day``, or of every delivery date without it.
     """
-    path = f"{out}/staging/{feed.table}"
-    rows = typed_with_verdict(deliveries.raw(feed), feed).select(
+    rows = typed_with_verdict(raw, feed).select(
         "*",
         fd.delivery_date(F.col("src_file")).alias(DAY),
         F.col(REJECT).isNull().alias("accepted"),
     )
-    replace_partitions(rows, path, [DAY])
-    return path
+    return replace_dates(rows, f"{out}/staging/{feed.table}", day)
+
+
+def stage_feed(deliveries: Deliveries, feed: fd.Feed, out: str) -> DataFrame:
+    """Stage one delivered feed; see ``stage_rows``."""
+    return stage_rows(deliveries.raw(feed), feed, out, deliveries.day)
 
 
-def staged_table(spark: SparkSession, path: str, feed: fd.Feed) -> DataFrame:
+def accepted_rows(staged: DataFrame, feed: fd.Feed) -> DataFrame:
     """The accepted rows of a staged feed, in the staging shape."""
-    return (
-        read_table(spark, path)
-        .filter(_accepted())
-        .select(*fd.PROVENANCE, *feed.names, "load_ts")
-    )
+    return staged.filter("accepted").select(*fd.PROVENANCE, *feed.names, "load_ts")
 
 
-def cleanse_feed(spark: SparkSession, staged_path: str, feed: fd.Feed, out: str) -> str:
-    """Cleanse one staged feed and replace the cleansed table per load."""
-    path = f"{out}/cleansed/{feed.table}"
-    staged = read_table(spark, staged_path).filter(_accepted())
-    rows = cleansed_rows(staged, feed).select(*fd.PROVENANCE, *feed.names, "load_ts", DAY)
-    replace_partitions(rows, path, [DAY])
-    return path
+def cleanse_feed(staged: DataFrame, feed: fd.Feed, out: str, day: str | None = None) -> DataFrame:
+    """Cleanse one staged feed and replace the same delivery dates of the cleansed table."""
+    rows = cleansed_rows(staged.filter("accepted"), feed)
+    if day:
+        rows = rows.filter(F.col(DAY) == day)
+    return replace_dates(rows.select(*fd.PROVENANCE, *feed.names, "load_ts", DAY), f"{out}/cleansed/{feed.table}", day)
 
 
 def _stage_and_read(spark: SparkSession, root: str, feed: fd.Feed) -> DataFrame:
-    out = run_dir(spark, "staging")
-    path = stage_feed(Deliveries(spark, root), feed, out)
-    return staged_table(spark, path, feed)
+    return accepted_rows(stage_feed(Deliveries(spark, root), feed, run_dir(spark, "staging")), feed)
 
 
 def _cleanse_and_read(spark: SparkSession, root: str, feed: fd.Feed) -> DataFrame:
     out = run_dir(spark, "cleansing")
     staged = stage_feed(Deliveries(spark, root), feed, out)
-    path = cleanse_feed(spark, staged, feed, out)
-    return read_table(spark, path).select(*fd.PROVENANCE, *feed.names, "load_ts")
+    return cleanse_feed(staged, feed, out).select(*fd.PROVENANCE, *feed.names, "load_ts")
 
 
 def stage_shows(spark: SparkSession, root: str) -> DataFrame:
@@ -156,27 +145,13 @@ def load_grid(spark: SparkSession, deliveries: Deliveries) -> DataFrame:
     return days.select(DAY, F.explode(F.array(*[F.lit(f.stem) for f in fd.FEEDS])).alias("feed"))
 
 
-def _partition_counts(
-    spark: SparkSession, path: str, stem: str, by_outcome: bool = True
-) -> DataFrame:
-    """Rows per (delivery date[, accepted]) of a written table.
-
-    Only partition columns are referenced, so no data column is read.
-    """
-    table = read_table(spark, path)
-    keys = [F.col(DAY).cast("date").alias(DAY)]
-    if by_outcome:
-        keys.append(_accepted().alias("accepted"))
-    return table.groupBy(*keys).count().withColumn("feed", F.lit(stem))
-
-
 def stage_all(spark: SparkSession, root: str, out: str, day: str | None = None) -> DataFrame:
     """Stage the six feeds (one date or all) and report rows per (date, feed)."""
     deliveries = Deliveries(spark, root, day)
     counts = []
     for feed in fd.FEEDS:
-        path = stage_feed(deliveries, feed, out)
-        counts.append(_partition_counts(spark, path, feed.stem))
+        staged = stage_feed(deliveries, feed, out)
+        counts.append(staged.groupBy(DAY, "accepted").count().withColumn("feed", F.lit(feed.stem)))
     per = reduce(DataFrame.unionByName, counts).groupBy(DAY, "feed").agg(
         F.sum("count").alias("rows_read"),
         F.sum(F.when(F.col("accepted"), F.col("count")).otherwise(0)).alias("rows_staged"),
@@ -201,12 +176,8 @@ def cleanse_all(spark: SparkSession, root: str, out: str, day: str | None = None
     counts = []
     for feed in fd.FEEDS:
         staged = stage_feed(deliveries, feed, out)
-        cleansed = cleanse_feed(spark, staged, feed, out)
-        s = _partition_counts(spark, staged, feed.stem).filter(F.col("accepted")).drop("accepted")
-        c = _partition_counts(spark, cleansed, feed.stem, by_outcome=False).withColumnRenamed(
-            "count", "kept"
-        )
-        counts.append(s.join(c, [DAY, "feed"], "left"))
+        kept = cleanse_feed(staged, feed, out, day).groupBy(DAY).agg(F.count(F.lit(1)).alias("kept"))
+        counts.append(staged.filter("accepted").groupBy(DAY).count().join(kept, DAY, "left").withColumn("feed", F.lit(feed.stem)))
     per = reduce(DataFrame.unionByName, counts)
     grid = load_grid(spark, Deliveries(spark, root))
     if day:
@@ -308,3 +279,13 @@ def staging_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return rejects.groupBy(
         fd.delivery_date(F.col("src_file")).alias(DAY), "feed", "column_name", "reason"
     ).agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def stage_csv_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of delivered CSV files of all six feeds, bound by each file's own header.
+
+    Writes a staging table per feed, like the jobs over the feed tables.
+    """
+    lines, out = fd.read_table(spark, root, "csv_lines"), run_dir(spark, "staging")
+    staged = {f.stem: accepted_rows(stage_rows(feed_rows(lines, f), f, out), f) for f in fd.FEEDS}
+    return side_by_side(staged, fd.PROVENANCE, "load_ts")

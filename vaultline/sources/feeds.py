@@ -132,6 +132,15 @@ FEEDS_BY_STEM = {f.stem: f for f in FEEDS}
 FEEDS_BY_TABLE = {f.table: f for f in FEEDS}
 
 
+# Business columns of all feeds, in feed order.
+ALL_COLUMNS = tuple(dict.fromkeys(name for feed in FEEDS for name in feed.names))
+
+
+def header_name(header: Column) -> Column:
+    """The column a raw CSV header names: no byte-order mark, no note in parentheses, lower case."""
+    return F.lower(F.regexp_replace(header, "^\ufeff|\\s*\\(.*\\)\\s*$", ""))
+
+
 def file_stem(src_file: Column) -> Column:
     """Last path segment without the ``.csv`` extension."""
     return F.regexp_extract(src_file, r"([^/]+?)(\.csv)?$", 1)

@@ -1,10 +1,9 @@
-"""Table writers: per-load replacement and counted appends.
+"""Table writers: replacement of delivery dates and counted appends.
 
-Tables are Parquet folders. A *load-partitioned* table is partitioned by
-``delivery_date``; replacing a load rewrites only that load's partitions
-(dynamic partition overwrite). Spark writes the new files to a staging folder
-and swaps partitions only when the job commits, so a failed write leaves the
-previous rows in place.
+A dated table is a Parquet folder partitioned by ``delivery_date``. Replacing
+dates rewrites only their partitions: Spark writes the new files aside and
+swaps partitions when the job commits, so a failed write leaves the previous
+rows in place.
 """
 
 from __future__ import annotations
@@ -13,21 +12,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+DAY = "delivery_date"
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the whole content of ``path``."""
-    df.write.mode("overwrite").parquet(path)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on any Hadoop-supported file system."""
+    folder, fs = _folder(spark, path)
+    return bool(fs.exists(folder))
+
+
+def _stored_days(spark: SparkSession, path: str) -> set[str]:
+    folder, fs = _folder(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return {n.removeprefix(f"{DAY}=") for n in names if n.startswith(f"{DAY}=")}
+
+
+def replace_dates(rows: DataFrame, path: str, day: str | None = None) -> DataFrame:
+    """Replace one delivery date of a dated table, or all of them; return the table.
+
+    ``rows`` has a ``delivery_date`` column. A date that is loaded again and has
+    no rows any more ends up empty instead of keeping its old rows.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    rows.observe(seen, F.collect_set(F.col(DAY).cast("string")).alias("days")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(DAY).parquet(path)
+    stored = _stored_days(spark, path)
+    empty = rows.drop(DAY).limit(0)
+    for old in (stored & {day} if day else stored) - set(seen.get["days"]):
+        empty.write.mode("overwrite").parquet(f"{path}/{DAY}={old}")
+    return read_table(spark, path, rows.schema)
 
 
 def append_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
@@ -44,6 +65,6 @@ def append_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return int(obs.get["rows"])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by these helpers (partition columns included)."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by these helpers; one without any row has no files to take its columns from."""
+    return spark.read.schema(schema).parquet(path)

@@ -68,7 +68,7 @@ def topic_stream(
     return reader.parquet(path)
 
 
-def _run(writer, drain: bool) -> StreamingQuery:
+def run_stream(writer, drain: bool) -> StreamingQuery:
     """Start a query; with ``drain`` process what is available, then stop."""
     if drain:
         query = writer.trigger(availableNow=True).start()
@@ -87,7 +87,7 @@ def land_messages(stream: DataFrame, target: str, checkpoint: str, drain: bool =
         .partitionBy("source")
         .outputMode("append")
     )
-    return _run(writer, drain)
+    return run_stream(writer, drain)
 
 
 def quarantine_messages(stream: DataFrame, target: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
@@ -99,7 +99,7 @@ def quarantine_messages(stream: DataFrame, target: str, checkpoint: str, drain:
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, drain)
+    return run_stream(writer, drain)
 
 
 def count_messages(stream: DataFrame, target: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
@@ -122,7 +122,7 @@ def count_messages(stream: DataFrame, target: str, checkpoint: str, drain: bool
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return _run(writer, drain)
+    return run_stream(writer, drain)
 
 
 def typed_show_columns(decoded: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def land_typed_shows(stream: DataFrame, target: str, checkpoint: str, drain: boo
             batch.unpersist()
 
     writer = typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, drain)
+    return run_stream(writer, drain)
 
 
 # -- jobs over a topic table ------------------------------------------------
@@ -185,7 +185,7 @@ def _topic_path(root: str) -> str:
     return f"{root.rstrip('/')}/{TOPIC_TABLE}"
 
 
-def _topic(spark: SparkSession, root: str) -> DataFrame:
+def topic_table(spark: SparkSession, root: str) -> DataFrame:
     """The topic table of ``root`` read as a stream."""
     return topic_stream(spark, root, file_glob=TOPIC_TABLE)
 
@@ -201,7 +201,7 @@ def land_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic into Parquet partitioned by source and read it back."""
     configure(spark)
     out = run_dir(spark, "landing")
-    land_messages(_topic(spark, root), f"{out}/landed", f"{out}/_checkpoint")
+    land_messages(topic_table(spark, root), f"{out}/landed", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/landed").select(
         "topic_partition", "msg_offset", "source", "payload", "raw_value"
     )
@@ -211,7 +211,7 @@ def stream_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages taken per source and in total ('*') by the landing stream."""
     configure(spark)
     out = run_dir(spark, "ingest-counts")
-    count_messages(_topic(spark, root), f"{out}/counts", f"{out}/_checkpoint")
+    count_messages(topic_table(spark, root), f"{out}/counts", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -219,7 +219,7 @@ def stream_quarantine_corrupt(spark: SparkSession, root: str) -> DataFrame:
     """Messages kept aside by the stream: invalid JSON or no routing tag."""
     configure(spark)
     out = run_dir(spark, "quarantine")
-    quarantine_messages(_topic(spark, root), f"{out}/quarantine", f"{out}/_checkpoint")
+    quarantine_messages(topic_table(spark, root), f"{out}/quarantine", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/quarantine").select(
         "topic_partition", "msg_offset", "msg_key", "msg_value", "msg_ts", "reason"
     )
@@ -229,7 +229,7 @@ def stream_land_typed_shows(spark: SparkSession, root: str) -> DataFrame:
     """Show messages landed by the stream, typed like staged shows."""
     configure(spark)
     out = run_dir(spark, "typed-shows")
-    land_typed_shows(_topic(spark, root), out, f"{out}/_checkpoint")
+    land_typed_shows(topic_table(spark, root), out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/shows").select(*SHOW_COLUMNS)
 
 

@@ -19,7 +19,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from vaultline.sources.feeds import Feed, header_name
+
 SOURCE_KEY = "_source"
+# What identifies a message.
+MESSAGE_KEY = ("topic_partition", "msg_offset")
 UNKNOWN = "unknown"
 CORRUPT = "corrupt"
 
@@ -38,10 +42,15 @@ TOPIC_SCHEMA = StructType(
 def _decoded(value: Column) -> Column:
     """The object as a map; NULL unless the whole value is one object in strict JSON.
 
-    Read as the only element of an array, so text after the object is an error.
+    Spark's parser ignores text after a complete value. Read as the only
+    element of an array, an object can be followed by ``]`` alone. Where that
+    occurs, it is also read inside an object, in which ``]`` can't follow it.
     """
-    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
+    strict = {"allowSingleQuotes": "false"}
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", strict)
+    inside = F.from_json(F.concat(F.lit('{"value":'), value, F.lit(',"end":1}')), "end int", strict)
+    whole = ~value.rlike(r"\}\s*\]") | inside["end"].isNotNull()
+    return F.when((F.size(one) == 1) & whole, F.get(one, F.lit(0)))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -110,23 +119,18 @@ def field_names(messages: DataFrame) -> DataFrame:
     )
 
 
-# A byte-order mark that may prefix the first header of a file.
-_BOM = "\ufeff"
+def feed_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """Raw rows of the messages of one feed, bound by header name, with the whole message in ``msg_value``.
 
+    Keys are raw CSV headers: a byte-order mark and notes in parentheses are
+    no part of a name. A field that is absent gives NULL.
+    """
+    fields = F.transform_keys("payload", lambda k, v: header_name(k))
+    own = decoded.filter(F.col("source") == feed.stem).select(*MESSAGE_KEY, "msg_value", fields.alias("_fields"))
+    return own.select(*MESSAGE_KEY, "msg_value", *[F.col("_fields")[name].alias(name) for name in feed.names])
 
-def conform_payload(landed: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Bind landed message fields to a feed's columns by header name.
 
-    ``columns`` is ``[(column name, raw header), ...]``. A field that is absent
-    gives NULL; fields the feed does not declare are listed in
-    ``unknown_fields`` so a changed export is visible instead of silently
-    dropped. A byte-order mark before a header is ignored.
-    """
-    keys = F.transform_keys(F.col("payload"), lambda k, v: F.regexp_replace(k, f"^{_BOM}", ""))
-    declared = F.array(*[F.lit(h) for _, h in columns])
-    return landed.withColumn("_fields", keys).select(
-        "topic_partition",
-        "msg_offset",
-        *[F.col("_fields")[h].alias(name) for name, h in columns],
-        F.array_except(F.map_keys("_fields"), declared).alias("unknown_fields"),
-    )
+def unknown_fields(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """Per name that messages of a feed carry but the feed does not declare: how many do. Shows a changed export."""
+    names = F.array_except(F.transform(F.map_keys("payload"), header_name), F.array(*map(F.lit, feed.names)))
+    return decoded.filter(F.col("source") == feed.stem).select(F.explode(names).alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
