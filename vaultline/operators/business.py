@@ -213,8 +213,8 @@ def show_metrics_history(
     A show is scored once, at the first load where both its link row exists and
     its campaign has an open version: the later of the two first loads. Its
     values use the campaign-day counts stored up to that load and that load's
-    budget. Metrics are computed per distinct (campaign, day, scoring load),
-    which is small, and then joined to the shows.
+    budget. Metrics are computed per distinct (campaign, event day, link day),
+    which are few, and joined to the shows once.
     """
     shows = lnk_show.select(
         "lnk_show_hk",
@@ -226,33 +226,47 @@ def show_metrics_history(
     first_version = sat_campaign.groupBy("hub_campaign_hk").agg(
         F.min(F.to_date("load_dts")).alias("_first_version_day")
     )
-    scored = shows.join(first_version, "hub_campaign_hk", "inner").withColumn(
-        "score_date", F.greatest("_link_day", "_first_version_day")
-    )
     budgets = campaign_version_days(sat_campaign, calendar).select(
         "hub_campaign_hk", F.col("load_date").alias("score_date"), "daily_budget"
     )
-    counts = cumulative_counts_by_load(show_details, calendar, latest_detail)
-    keys = scored.select("hub_campaign_hk", "campaign_id", "event_date", "score_date").distinct()
     metrics = (
-        keys.join(budgets, ["hub_campaign_hk", "score_date"], "inner")
-        .join(counts, ["campaign_id", "event_date", "score_date"], "left")
-        .select(
-            "hub_campaign_hk",
-            "event_date",
-            "score_date",
-            *kpi_columns(
-                F.col("daily_budget"),
-                F.coalesce(F.col("impressions"), F.lit(0)),
-                F.coalesce(F.col("clicks"), F.lit(0)),
-            ),
-        )
+        shows.drop("lnk_show_hk").distinct()
+        .join(first_version, "hub_campaign_hk")
+        .withColumn("score_date", F.greatest("_link_day", "_first_version_day"))
+        .join(budgets, ["hub_campaign_hk", "score_date"])
+        .join(cumulative_counts_by_load(show_details, calendar, latest_detail), ["campaign_id", "event_date", "score_date"], "left")
+        .select("hub_campaign_hk", "event_date", "_link_day", "score_date", *_metric_columns())
     )
-    return scored.join(metrics, ["hub_campaign_hk", "event_date", "score_date"], "inner").select(
+    return shows.join(metrics, ["hub_campaign_hk", "event_date", "_link_day"]).select(
         "lnk_show_hk",
         calendar.load_time(F.col("score_date")).alias("load_dts"),
-        F.col("cpm").alias("cpm_calculated"),
-        F.col("cpc").alias("cpc_calculated"),
-        "ctr",
+        *METRICS,
         F.lit(METRICS_SOURCE).alias("record_source"),
     )
+
+
+METRICS = ("cpm_calculated", "cpc_calculated", "ctr")
+
+
+def _metric_columns() -> list[Column]:
+    """The metrics from ``daily_budget``, ``impressions`` and ``clicks``; no counts are zero counts."""
+    counts = [F.coalesce(F.col(c), F.lit(0)) for c in ("impressions", "clicks")]
+    return [c.alias(n) for c, n in zip(kpi_columns(F.col("daily_budget"), *counts), METRICS)]
+
+
+def score_shows(unscored: DataFrame, counts: DataFrame, open_campaigns: DataFrame, load_dts: Column) -> DataFrame:
+    """Metrics rows of one load, for the ``unscored`` shows whose campaign has an open version.
+
+    ``counts`` are the impressions and clicks per campaign and event day stored so far.
+    """
+    day = F.to_date("event_timestamp").alias("event_date")
+    days = unscored.select("hub_campaign_hk", "campaign_id", day).distinct()
+    metrics = (
+        days.join(open_campaigns.select("hub_campaign_hk", "daily_budget"), "hub_campaign_hk")
+        .join(counts, ["campaign_id", "event_date"], "left")
+        .select("hub_campaign_hk", "event_date", *_metric_columns())
+    )
+    shows = unscored.select("lnk_show_hk", "hub_campaign_hk", day)
+    return shows.join(metrics, ["hub_campaign_hk", "event_date"]).select(
+        "lnk_show_hk", load_dts.alias("load_dts"), *METRICS, F.lit(METRICS_SOURCE).alias("record_source")
+    )

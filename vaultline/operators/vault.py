@@ -326,14 +326,3 @@ def detail_rows(sat: DetailSatellite, incoming: DataFrame, changed_only: bool =
     for name, expr in sat.values():
         out = out.withColumn(name, expr)
     return out.select(*sat.output, *sat.carry) if sat.output else out
-
-
-def detail_new_rows(
-    sat: DetailSatellite, incoming: DataFrame, existing: DataFrame, load_ts: dt.datetime
-) -> DataFrame:
-    """Incremental form: this load's rows not already stored for this load time."""
-    stamped = incoming.withColumn("load_ts", moment(load_ts))
-    rows = detail_rows(sat, stamped)
-    return rows.join(
-        existing.select(sat.link.hk, "load_dts"), [sat.link.hk, "load_dts"], "left_anti"
-    )

@@ -3,13 +3,17 @@
 Storage layout under the vault folder ``V``:
 
 * every attempt at a load writes new folders ``V/<table>/<kind>/<load>`` and
-  changes none that exist. ``rows`` has what it adds to a hub, link, detail
-  satellite or the show metrics; a history-keeping table has the versions it
-  ``closed`` and all versions ``open`` after it;
+  changes none that exist. ``rows`` has what it adds to a staged or cleansed
+  feed, hub, link, detail satellite, the show metrics or a quarantine; a
+  history-keeping table has the versions it ``closed`` and all versions
+  ``open`` after it;
+* two helper tables keep a load from reading all history:
+  ``campaign_day_counts`` adds up each load's impressions and clicks, and
+  ``waiting_shows`` has the shows whose campaign has no version yet;
 * ``V/_reports/<load>`` holds the load's counts and quality checks;
 * ``V/_loads`` names the finished loads. It is written last, so that a failed
-  attempt is never read. A load of a date starts from the state before that
-  date and replaces that date's load and all later ones.
+  attempt is never read. The last date can be loaded again, which replaces its
+  load; older dates are refused, as later loads build on them.
 
 ``backfill`` writes the same layout from the bulk plans for every delivery up
 to a date, so a new vault starts from history in one pass and continues
@@ -26,13 +30,17 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.operators import business, quality as q, vault
+from vaultline.operators import business, vault
+from vaultline.operators.staging import REJECT, cleansed_rows, typed_with_verdict
 from vaultline.plans import model
+from vaultline.plans.load_report import load_report
 from vaultline.plans.warehouse import Deliveries, Warehouse
 from vaultline.session import run_dir
+from vaultline.sources import feeds as fd
 from vaultline.sources.sinks import append_counted, path_exists
 
 HISTORY_TABLES = ("sat_user", "sat_banner", "sat_campaign", "sat_eff_banner_campaign")
+DAY_COUNTS, WAITING, SET_ASIDE = "campaign_day_counts", "waiting_shows", "show_detail_quarantine"
 
 
 @dataclass
@@ -47,7 +55,9 @@ class VaultStore:
     written: set[str] = field(default_factory=set)
 
     def begin(self, day: dt.date) -> VaultStore:
-        """The vault as a new load of ``day`` sees it."""
+        """The vault as a new load of ``day`` sees it; a date before the last load is refused."""
+        if any(load[:10] > day.isoformat() for load in self.loads()[-1:]):
+            raise ValueError(f"{day} comes before {self.loads()[-1][:10]}, which is loaded already")
         return replace(self, day=day.isoformat(), load=f"{day.isoformat()}-{uuid.uuid4().hex[:12]}", written=set())
 
     def publish(self) -> None:
@@ -68,7 +78,8 @@ class VaultStore:
         if f"{name}/{kind}" in self.written:
             loads = [*loads, self.load]
         if not loads:
-            return self.shapes.table(name).filter(F.lit(False))
+            shape = self.shapes.table("lnk_show" if name in (DAY_COUNTS, WAITING) else name).filter(F.lit(False))
+            return shape if name != DAY_COUNTS else business.campaign_daily_counts(self.shapes.table("sat_show_detail").filter(F.lit(False)))
         return self.spark.read.parquet(*(f"{self.path}/{name}/{kind}/{load}" for load in loads))
 
     def _write(self, name: str, kind: str, rows: DataFrame) -> int:
@@ -85,9 +96,23 @@ class VaultStore:
     def open_rows(self, name: str) -> DataFrame:
         return self._read(name, "open", [] if f"{name}/open" in self.written else self.loads()[-1:])
 
+    def added(self, name: str) -> DataFrame:
+        """What this load has written to a table."""
+        return self.spark.read.parquet(f"{self.path}/{name}/rows/{self.load}")
+
     def append(self, name: str, rows: DataFrame) -> int:
         return self._write(name, "rows", rows)
 
+    def stage(self, deliveries: Deliveries) -> Deliveries:
+        """Write the staged and the cleansed rows of all feeds; the result reads the latter."""
+        cleansed = {}
+        for feed in fd.FEEDS:
+            self.append(f"staging/{feed.table}", typed_with_verdict(deliveries.raw(feed), feed))
+            accepted = self.added(f"staging/{feed.table}").filter(F.col(REJECT).isNull()).drop(REJECT)
+            self.append(f"cleansed/{feed.table}", cleansed_rows(accepted, feed))
+            cleansed[feed.table] = self.added(f"cleansed/{feed.table}")
+        return Deliveries(self.spark, deliveries.root, deliveries.day, deliveries.through, cleansed=cleansed)
+
     def close(self, name: str, rows: DataFrame) -> int:
         return self._write(name, "closed", rows)
 
@@ -107,7 +132,7 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
     """
     spark, store = store.spark, store.begin(day)
     t = dt.datetime.combine(day, dt.time(3, 0))
-    incoming = Warehouse(Deliveries(spark, root, day=day.isoformat()))
+    incoming = Warehouse(store.stage(Deliveries(spark, root, day=day.isoformat())))
     rows: list[tuple] = []
 
     for spec in model.HUBS + model.LINKS:
@@ -115,8 +140,9 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
         rows.append(_counts(spec.name, store.append(spec.name, new)))
 
     for sat in model.DETAIL_SATELLITES:
-        new = vault.detail_new_rows(sat, incoming.inputs(sat.name), store.table(sat.name), t)
-        rows.append(_counts(sat.name, store.append(sat.name, new)))
+        rows.append(_counts(sat.name, store.append(sat.name, vault.detail_rows(sat, incoming.inputs(sat.name)))))
+    store.append(SET_ASIDE, incoming.show_detail_quarantine())
+    store.append(DAY_COUNTS, business.campaign_daily_counts(store.added("sat_show_detail")))
 
     for sat in model.HISTORY_SATELLITES:
         open_now = store.open_rows(sat.name)
@@ -139,81 +165,69 @@ def load_increment(store: VaultStore, root: str, day: dt.date) -> DataFrame:
     )
     rows.append(_counts(eff, store.write_open(eff, opened), closed))
 
-    # Show metrics: unscored shows whose campaign now has an open version.
-    metrics = "bsat_show_metrics"
-    unscored = store.table("lnk_show").join(store.table(metrics).select("lnk_show_hk"), "lnk_show_hk", "left_anti")
-    scored = score_shows(unscored, store.table("sat_show_detail"), store.open_rows("sat_campaign"), t)
-    rows.append(_counts(metrics, store.append(metrics, scored)))
-
-    report = spark.createDataFrame(
-        rows, "table_name string, inserted long, closed long, skipped long"
-    ).withColumn("load_date", F.lit(day))
-    checks = q.union_all(q.row_count(name, store.table(name)) for name in model.VAULT_TABLES)
-    out = report.join(checks, "table_name").select(
-        "load_date", "table_name", "inserted", "closed", "skipped", F.col("row_count").alias("rows_after"), "is_issue"
-    )
-    out.write.parquet(f"{store.path}/_reports/{store.load}")
+    # Show metrics: new shows and those still waiting, if their campaign has an open version now.
+    metrics, campaigns = "bsat_show_metrics", store.open_rows("sat_campaign")
+    unscored = store.added("lnk_show").unionByName(store.open_rows(WAITING))
+    counts = store.table(DAY_COUNTS).groupBy("campaign_id", "event_date").agg(*[F.sum(c).alias(c) for c in ("impressions", "clicks")])
+    rows.append(_counts(metrics, store.append(metrics, business.score_shows(unscored, counts, campaigns, t_col))))
+    store.write_open(WAITING, unscored.join(campaigns, "hub_campaign_hk", "left_anti").select(unscored.columns))
+
+    changes = spark.createDataFrame(rows, "check_name string, inserted long, closed long, skipped long")
+    report = load_report(store.table, day, day).join(changes.drop("inserted"), "check_name", "left")
+    report.select("load_date", "check_name", "value", "added", "closed", "skipped", "is_issue").write.parquet(f"{store.path}/_reports/{store.load}")
     store.publish()
     return spark.read.parquet(f"{store.path}/_reports/{store.load}")
 
 
-def score_shows(
-    unscored: DataFrame, show_details: DataFrame, open_campaigns: DataFrame, t: dt.datetime
-) -> DataFrame:
-    """Metrics rows for shows scored at load ``t``.
-
-    Counts read only the detail rows of campaign-days that have an unscored
-    show (a semi join), not the whole detail history.
-    """
-    shows = unscored.select(
-        "lnk_show_hk", "hub_campaign_hk", "campaign_id", F.to_date("event_timestamp").alias("event_date")
-    ).join(open_campaigns.select("hub_campaign_hk", "daily_budget"), "hub_campaign_hk", "inner")
-    days = shows.select("campaign_id", "event_date").distinct()
-    counts = (
-        business.show_detail_facts(show_details)
-        .join(days, ["campaign_id", "event_date"], "left_semi")
-        .groupBy("campaign_id", "event_date")
-        .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("is_clicked").alias("clicks"))
-    )
-    return shows.join(counts, ["campaign_id", "event_date"], "left").select(
-        "lnk_show_hk",
-        vault.moment(t).alias("load_dts"),
-        *[
-            c.alias(n)
-            for c, n in zip(
-                business.kpi_columns(
-                    F.col("daily_budget"),
-                    F.coalesce(F.col("impressions"), F.lit(0)),
-                    F.coalesce(F.col("clicks"), F.lit(0)),
-                ),
-                ("cpm_calculated", "cpc_calculated", "ctr"),
-            )
-        ],
-        F.lit(business.METRICS_SOURCE).alias("record_source"),
-    )
-
-
 def backfill(store: VaultStore, root: str, through: dt.date) -> None:
     """Write every table as loaded through ``through``, from the bulk plans."""
     store = store.begin(through)
     deliveries = Deliveries(store.spark, root, through=through.isoformat())
-    first = deliveries.calendar().first
-    w = Warehouse(deliveries, business.LoadCalendar(first, through))
+    calendar = business.LoadCalendar(deliveries.calendar().first, through)
+    w = Warehouse(store.stage(deliveries), calendar)
+    derived = {
+        "sat_eff_banner_campaign": lambda: business.effectivity_history(store.table("lnk_banner_campaign"), store.table("sat_campaign"), calendar),
+        "bsat_show_metrics": lambda: business.show_metrics_history(store.table("lnk_show"), store.table("sat_show_detail"), store.table("sat_campaign"), calendar),
+    }
     for name in model.VAULT_TABLES:
-        table = w.table(name)
+        table = derived[name]() if name in derived else w.table(name)
         if name in HISTORY_TABLES:
             store.close(name, table.filter(F.col("load_end_dts") != vault.ghost()))
             store.write_open(name, vault.current_rows(table))
         else:
             store.append(name, table)
+    store.append(SET_ASIDE, w.show_detail_quarantine())
+    store.append(DAY_COUNTS, business.campaign_daily_counts(store.table("sat_show_detail")))
+    store.write_open(WAITING, store.table("lnk_show").join(store.table("bsat_show_metrics"), "lnk_show_hk", "left_anti"))
     store.publish()
 
 
+def stored_vault(spark: SparkSession, root: str) -> tuple[VaultStore, business.LoadCalendar]:
+    """A new stored vault with every delivery of ``root`` loaded, and the dates of its loads."""
+    calendar = Deliveries(spark, root).calendar()
+    store = VaultStore(spark, run_dir(spark, "vault"), Warehouse(Deliveries(spark, root), calendar))
+    backfill(store, root, calendar.last)
+    return store, calendar
+
+
+def vault_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts, orphans, open versions and a verdict at the end of every daily load.
+
+    The vault is stored once with all loads. As every row has its load time
+    and every version its interval, the stored tables also tell how they stood
+    after each earlier load.
+    """
+    store, calendar = stored_vault(spark, root)
+    path = f"{store.path}/_reports/daily"
+    load_report(store.table, calendar.first, calendar.last).write.partitionBy("load_date").parquet(path)
+    return spark.read.parquet(path).select("load_date", "check_name", "value", "added", "is_issue")
+
+
 def run_vault_load(spark: SparkSession, root: str) -> DataFrame:
     """Backfill the vault through the day before the last delivery, then load that day.
 
-    Returns the last load's report: rows inserted, closed and skipped per
-    table, the table's size afterwards and whether it is empty.
+    Returns the last load's report: the checks of ``vault_load_report``, with
+    the versions closed and the keys skipped per table.
     """
     calendar = Deliveries(spark, root).calendar()
     path = run_dir(spark, "vault")

@@ -1,4 +1,4 @@
-"""Quality report and constraint audits over the fully loaded vault.
+"""Quality report and constraint audits over a stored vault with every delivery loaded.
 
 The report (row counts, orphans, open versions, verdict) follows the nightly
 checks; the audits re-check the declared primary keys, business keys, foreign
@@ -14,8 +14,8 @@ from vaultline.operators import quality as q
 from vaultline.operators.quality import ColumnRule
 from vaultline.operators.vault import current_rows
 from vaultline.plans import model
-from vaultline.plans.warehouse import Deliveries, Warehouse
-from vaultline.sources import feeds as fd
+from vaultline.plans.load_report import ORPHANS, Table
+from vaultline.plans.pipeline import stored_vault
 
 INT32 = (-(2**31), 2**31 - 1)
 
@@ -64,6 +64,24 @@ FOREIGN_KEYS = (
 )
 
 
+# Columns that may be empty; every other column of the stored tables is required.
+OPTIONAL = {
+    "lnk_install": {"hub_banner_hk"},
+    "sat_user": {"segment", "tariff", "date_create", "date_end"},
+    "sat_banner": {"creative_type", "message", "size", "target_audience_segment"},
+    "sat_campaign": {"daily_budget", "total_budget", "start_date", "end_date", "status"},
+    "sat_show_detail": {"placement", "device_type", "os"},
+    "sat_install_detail": {"source"},
+    "sat_action_detail": {"action_type", "action_detail"},
+    "bsat_show_metrics": {"cpm_calculated", "cpc_calculated", "ctr"},
+}
+
+
+def required_rules(table: str, columns: list[str]) -> tuple[ColumnRule, ...]:
+    """A rule for every column of a vault table that must have a value."""
+    return tuple(ColumnRule(c, "not_null") for c in columns if c not in OPTIONAL.get(table, ()))
+
+
 def _rules(*specs) -> tuple[ColumnRule, ...]:
     return tuple(ColumnRule(*s) for s in specs)
 
@@ -112,7 +130,7 @@ VAULT_RULES = {
     "lnk_banner_campaign": _rules(*_hash_rules("lnk_banner_campaign_hk", "hub_banner_hk", "hub_campaign_hk")),
     "sat_user": _rules(
         *_hash_rules("hub_user_hk", "hash_diff"), ("segment", "max_length", None, 100),
-        ("tariff", "max_length", None, 100), ("is_active", "not_null"),
+        ("tariff", "max_length", None, 100),
     ),
     "sat_banner": _rules(
         *_hash_rules("hub_banner_hk", "hash_diff"), ("creative_type", "max_length", None, 50),
@@ -123,53 +141,48 @@ VAULT_RULES = {
     "sat_show_detail": _rules(
         *_hash_rules("lnk_show_hk", "hash_diff"), ("placement", "max_length", None, 50),
         ("device_type", "max_length", None, 50), ("os", "max_length", None, 50),
-        ("is_clicked", "not_null"),
     ),
     "sat_install_detail": _rules(*_hash_rules("lnk_install_hk", "hash_diff"), ("source", "max_length", None, 50)),
     "sat_action_detail": _rules(
         *_hash_rules("lnk_action_hk", "hash_diff"), ("action_type", "max_length", None, 100),
         ("action_detail", "max_length", None, 500),
     ),
-    "sat_eff_banner_campaign": _rules(*_hash_rules("lnk_banner_campaign_hk"), ("is_effective", "not_null")),
+    "sat_eff_banner_campaign": _rules(*_hash_rules("lnk_banner_campaign_hk")),
     "bsat_show_metrics": _rules(*_hash_rules("lnk_show_hk")),
 }
 
 
-def _warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The whole vault; each feed is typed once and reused by all its tables."""
-    return Warehouse(Deliveries(spark, root, reuse=True))
+def _vault(spark: SparkSession, root: str) -> Table:
+    return stored_vault(spark, root)[0].table
 
 
-def row_counts(w: Warehouse) -> DataFrame:
-    return q.union_all(q.row_count(t, w.table(t)) for t in model.VAULT_TABLES)
+def row_counts(table: Table) -> DataFrame:
+    return q.union_all(q.row_count(t, table(t)) for t in model.VAULT_TABLES)
 
 
-def orphans(w: Warehouse) -> DataFrame:
-    return q.union_all(
-        [
-            q.orphan_count("show_user", w.table("lnk_show"), "hub_user_hk", w.table("hub_user"), "hub_user_hk"),
-            q.orphan_count("show_banner", w.table("lnk_show"), "hub_banner_hk", w.table("hub_banner"), "hub_banner_hk"),
-            q.orphan_count("sat_user_hub", w.table("sat_user"), "hub_user_hk", w.table("hub_user"), "hub_user_hk"),
-            q.orphan_count("show_detail_link", w.table("sat_show_detail"), "lnk_show_hk", w.table("lnk_show"), "lnk_show_hk"),
-        ]
-    )
+def orphans(table: Table) -> DataFrame:
+    return q.union_all(q.orphan_count(name, table(child), ck, table(parent), pk) for name, child, ck, parent, pk in ORPHANS)
+
+
+def unique_keys(table: Table) -> DataFrame:
+    return q.union_all(q.duplicate_keys(t, table(t), keys) for t, keys in UNIQUE_KEYS)
 
 
 def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in each of the seventeen vault tables; an empty table is an issue."""
-    return row_counts(_warehouse(spark, root))
+    return row_counts(_vault(spark, root))
 
 
 def dq_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Child rows without a parent for the four checked relations."""
-    return orphans(_warehouse(spark, root))
+    return orphans(_vault(spark, root))
 
 
 def dq_current_counts(spark: SparkSession, root: str) -> DataFrame:
     """Open versions in each history-keeping satellite (informational)."""
-    w = _warehouse(spark, root)
+    table = _vault(spark, root)
     return q.union_all(
-        current_rows(w.table(s.name)).agg(F.count(F.lit(1)).alias("open_rows")).select(
+        current_rows(table(s.name)).agg(F.count(F.lit(1)).alias("open_rows")).select(
             F.lit(s.name).alias("table_name"), "open_rows"
         )
         for s in model.HISTORY_SATELLITES
@@ -178,8 +191,8 @@ def dq_current_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_verdict(spark: SparkSession, root: str) -> DataFrame:
     """'passed' without findings, else 'passed_with_warnings'; never fails the run."""
-    w = _warehouse(spark, root)
-    flags = row_counts(w).select("is_issue").unionByName(orphans(w).select("is_issue"))
+    table = _vault(spark, root)
+    flags = row_counts(table).select("is_issue").unionByName(orphans(table).select("is_issue"))
     return flags.agg(F.count_if("is_issue").alias("issues")).select(
         "issues",
         F.when(F.col("issues") == 0, F.lit("passed")).otherwise(F.lit("passed_with_warnings")).alias("verdict"),
@@ -188,15 +201,17 @@ def dq_verdict(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate values of every primary and business key of the vault."""
-    w = _warehouse(spark, root)
-    return q.union_all(q.duplicate_keys(t, w.table(t), keys) for t, keys in UNIQUE_KEYS)
+    return unique_keys(_vault(spark, root))
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per declared foreign key, child rows whose non-NULL key has no parent."""
-    w = _warehouse(spark, root)
+    return foreign_keys(_vault(spark, root))
+
+
+def foreign_keys(table: Table) -> DataFrame:
     parts = [
-        q.orphan_count(f"{child}.{ck}->{parent}.{pk}", w.table(child), ck, w.table(parent), pk, null_is_orphan=False)
+        q.orphan_count(f"{child}.{ck}->{parent}.{pk}", table(child), ck, table(parent), pk, null_is_orphan=False)
         .select(
             F.lit(child).alias("child_table"),
             F.lit(ck).alias("child_column"),
@@ -215,10 +230,13 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
 
     Covers the staged feeds of every delivery and the loaded vault tables.
     """
-    w = _warehouse(spark, root)
-    d = w.d
-    staged = [
-        q.column_violations("staging", f.table, d.staged(f), STAGING_RULES[f.table]) for f in fd.FEEDS
-    ]
-    stored = [q.column_violations("vault", t, w.table(t), rules) for t, rules in VAULT_RULES.items()]
+    return column_rules(_vault(spark, root))
+
+
+def column_rules(table: Table) -> DataFrame:
+    staged = [q.column_violations("staging", t, table(f"staging/{t}").filter("_reject is null"), rules) for t, rules in STAGING_RULES.items()]
+    stored = []
+    for name, rules in VAULT_RULES.items():
+        rows = table(name)
+        stored.append(q.column_violations("vault", name, rows, required_rules(name, rows.columns) + rules))
     return q.union_all(staged + stored)

@@ -36,6 +36,7 @@ class Deliveries:
         day: str | None = None,
         through: str | None = None,
         reuse: bool = False,
+        cleansed: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -44,7 +45,8 @@ class Deliveries:
         # With ``reuse``, each feed is typed once per job and kept (memory,
         # then disk) for every table built from it; lost blocks are recomputed.
         self.reuse = reuse
-        self._kept: dict[str, DataFrame] = {}
+        # Cleansed rows that are stored already, by feed table.
+        self._kept: dict[str, DataFrame] = cleansed or {}
 
     def raw(self, feed: fd.Feed) -> DataFrame:
         rows = fd.read_feed(self.spark, self.root, feed)
@@ -61,9 +63,9 @@ class Deliveries:
         return rejected_rows(self.raw(feed), feed)
 
     def cleansed(self, feed: fd.Feed) -> DataFrame:
-        if not self.reuse:
-            return cleansed_rows(self.staged(feed), feed)
         if feed.table not in self._kept:
+            if not self.reuse:
+                return cleansed_rows(self.staged(feed), feed)
             rows = cleansed_rows(self.staged(feed), feed)
             self._kept[feed.table] = rows.persist(StorageLevel.MEMORY_AND_DISK)
         return self._kept[feed.table]
