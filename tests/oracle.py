@@ -10,11 +10,11 @@ from collections import Counter
 
 import duckdb
 
-from vaultline.plans import models, pipeline, quality_jobs, report_jobs, staging_jobs, vault_jobs
+from vaultline.plans import audience_jobs, models, pipeline, quality_jobs, report_jobs, staging_jobs, vault_jobs
 from vaultline.streaming import landing, publish
 
 JOB_MODULES = (
-    report_jobs, staging_jobs, vault_jobs, quality_jobs, landing, publish, models, pipeline,
+    report_jobs, audience_jobs, staging_jobs, vault_jobs, quality_jobs, landing, publish, models, pipeline,
 )
 
 TABLES = (

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import hash_key
 from vaultline.operators import business
+from vaultline.operators.staging import parse_cell
 from vaultline.operators.vault import current_rows
 from vaultline.plans import model
 from vaultline.plans.warehouse import Deliveries, Warehouse
+from vaultline.sources import feeds as fd
 
 
 # Tables built from several vault tables read the same feeds more than once;
@@ -193,3 +195,22 @@ def campaign_effectivity_daily(spark: SparkSession, root: str) -> DataFrame:
         .join(campaigns, "hub_campaign_hk")
         .select("campaign_id", "load_date", "linked_pairs", "effective_pairs")
     )
+
+
+def vanished_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Users, banners and campaigns that are still current although the newest snapshot lacks them.
+
+    The merge leaves keys that a snapshot omits open, so deletions show only
+    here. A delivered row lists its id even if staging rejects it.
+    """
+    deliveries = Deliveries(spark, root)
+    w, parts = Warehouse(deliveries), []
+    for sat, feed in zip(model.HISTORY_SATELLITES, (fd.USERS, fd.BANNERS, fd.CAMPAIGNS)):
+        raw = deliveries.raw(feed).select(parse_cell(feed.column(sat.key), F.col(sat.key)).alias("id"), fd.delivery_date(F.col("src_file")).alias("day"))
+        seen = raw.groupBy("id").agg(F.max("day").alias("last_seen"))
+        newest_first = Window.orderBy(F.desc("last_seen"))  # one row per delivery date
+        snapshots = raw.select(F.col("day").alias("last_seen")).distinct().withColumn("missed_snapshots", F.row_number().over(newest_first) - 1)
+        current = current_rows(w.table(sat.name)).select(F.col(sat.key).alias("id"))
+        gone = current.join(seen, "id").join(snapshots, "last_seen").filter("missed_snapshots > 0")
+        parts.append(gone.select(F.lit(sat.name).alias("satellite"), F.col("id").cast("bigint").alias("business_id"), "last_seen", "missed_snapshots"))
+    return reduce(DataFrame.unionByName, parts)
