@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import shows as sh
-from vaultline.plans.report_jobs import show_key, unique_installs
+from vaultline.operators.vault import moment
+from vaultline.plans.report_jobs import show_key
 from vaultline.plans.warehouse import Deliveries
 from vaultline.session import checkpoint_ready
 from vaultline.sources import feeds as fd
@@ -152,32 +153,38 @@ def click_model(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-def install_features(spark: SparkSession, root: str) -> DataFrame:
-    """Per user: latest profile, ad exposure and whether the user installed."""
-    d = Deliveries(spark, root)
-    users = sh.latest_by_provenance(d.cleansed(fd.USERS), "user_id", "segment", "tariff", "date_end")
-    exposure = sh.unique_shows(d.cleansed(fd.SHOWS), keep_null_clicks=True).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("shows"), F.count_if(sh.clicked()).alias("clicks")
-    )
-    installed = unique_installs(d.cleansed(fd.INSTALLS)).select("user_id").distinct().withColumn(
-        "label", F.lit(1.0)
-    )
-    rows = users.join(exposure, "user_id", "left").join(installed, "user_id", "left")
-    return rows.select(
+# Exposure counts before this moment, installs from it on.
+INSTALL_CUTOFF = dt.datetime(2024, 3, 16)
+
+
+def install_features(spark: SparkSession, root: str, cutoff: dt.datetime = INSTALL_CUTOFF) -> DataFrame:
+    """Per user without an install before ``cutoff``: profile and exposure up to it, and whether the user installed later.
+
+    Nothing known only after the cut-off is a feature, so the model says what
+    could have been said then.
+    """
+    d, at = Deliveries(spark, root), moment(cutoff)
+    known = d.cleansed(fd.USERS).filter(F.col("load_ts") < at)
+    users = sh.latest_by_provenance(known, "user_id", "segment", "tariff", "date_end")
+    earlier = sh.unique_shows(d.cleansed(fd.SHOWS).filter(F.col("timestamp") < at), keep_null_clicks=True)
+    exposure = earlier.groupBy("user_id").agg(F.count(F.lit(1)).alias("shows"), F.count_if(sh.clicked()).alias("clicks"))
+    installs = d.cleansed(fd.INSTALLS).groupBy("user_id").agg(F.min("install_timestamp").alias("installed_at"))
+    rows = users.join(exposure, "user_id", "left").join(installs, "user_id", "left")
+    return rows.filter(F.col("installed_at").isNull() | (F.col("installed_at") >= at)).select(
         "user_id",
         sh.label_or_unknown(F.col("segment")).alias("segment"),
         sh.label_or_unknown(F.col("tariff")).alias("tariff"),
         F.col("date_end").isNull().cast("string").alias("active"),
         F.log1p(F.coalesce(F.col("shows"), F.lit(0))).alias("log_shows"),
         F.log1p(F.coalesce(F.col("clicks"), F.lit(0))).alias("log_clicks"),
-        F.coalesce(F.col("label"), F.lit(0.0)).alias("label"),
+        F.col("installed_at").isNotNull().cast("double").alias("label"),
         # A stable split: a fifth of the users is held out from training.
         (F.abs(F.xxhash64("user_id")) % 5 == 0).alias("held_out"),
     )
 
 
 def install_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Install probability for every listed user, trained on four fifths of them."""
+    """Probability of a later install for every user without one at the cut-off, trained on four fifths of them."""
     rows = install_features(spark, root)
     train = rows.filter(~F.col("held_out")).persist()
     model = fit_logistic(train, ("segment", "tariff", "active"), ("log_shows", "log_clicks"), "label")

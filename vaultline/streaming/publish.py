@@ -8,11 +8,12 @@ partition, as the consumer expects.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.session import run_dir
 from vaultline.sources import feeds as fd
 from vaultline.streaming.routing import SOURCE_KEY
 
@@ -31,18 +32,23 @@ def feed_messages(raw: DataFrame, feed: fd.Feed) -> DataFrame:
     )
 
 
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish messages (key = stem, value = JSON) to a Kafka topic."""
-    (
-        messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
+def publish(messages: DataFrame, path: str | None = None, kafka: Mapping[str, str] | None = None) -> None:
+    """Publish messages, the file stem as key and the JSON object as value.
+
+    ``kafka`` holds writer options (``kafka.bootstrap.servers``, ``topic``).
+    Otherwise ``path`` is a topic kept as a folder of Parquet message files,
+    partitioned by key, to which a file of new messages is added.
+    """
+    if kafka:
+        pairs = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        pairs.write.format("kafka").options(**dict(kafka)).save()
+    else:
+        messages.write.mode("append").partitionBy("msg_key").parquet(path)
 
 
 def publish_feed_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One message per delivered row of the six feeds."""
-    parts = [feed_messages(fd.read_feed(spark, root, f), f) for f in fd.FEEDS]
-    return reduce(DataFrame.unionByName, parts)
+    """One message per delivered row of the six feeds, as found in the topic after publishing."""
+    topic = f"{run_dir(spark, 'published')}/topic"
+    for feed in fd.FEEDS:
+        publish(feed_messages(fd.read_feed(spark, root, feed), feed), topic)
+    return spark.read.parquet(topic).select(*fd.PROVENANCE, "msg_key", "msg_value")
