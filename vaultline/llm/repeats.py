@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.store import stored
+from vaultline.llm.store import Scratch, stored
 from vaultline.llm.words import mix, slices, span_codes, text_bytes
 
 _GRAM = 16
@@ -137,7 +137,7 @@ def _partly_repeated(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     return texts.groupBy(F.pmod("key", F.lit(buckets))).applyInArrow(index, "content bigint, first bigint, last bigint")
 
 
-def _common_windows(texts: DataFrame, width: int) -> DataFrame:
+def _common_windows(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """``content, first, last`` like an index gives, from the code of every window."""
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +153,7 @@ def _common_windows(texts: DataFrame, width: int) -> DataFrame:
                     "code": pa.array(code.view(np.int64)), "content": piece.column("content").take(pa.array(np.repeat(np.arange(len(own)), counts))), "at": pa.array(at),
                 })
 
-    windows = stored(texts.mapInArrow(codes, "code bigint, content bigint, at bigint"), "windows")
+    windows = scratch.stored(texts.mapInArrow(codes, "code bigint, content bigint, at bigint"), "windows")
     place = F.struct("content", "at")
     again = windows.groupBy("code").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other").select("code")
     found = windows.join(again, "code", "left_semi").select("content", "at").distinct()
@@ -161,20 +161,11 @@ def _common_windows(texts: DataFrame, width: int) -> DataFrame:
     return found.withColumn("run", run).groupBy("content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("last")).drop("run")
 
 
-def remove_repeats(docs: DataFrame, width: int = 200, together: int = 2000) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``doc_id, text``.
-
-    ``kept`` has the UTF-8 bytes left when each byte goes that a string of
-    ``width`` bytes covers which also starts elsewhere, in the same text or
-    another. Null texts are empty; shorter texts stay whole. Equal rows are
-    copies of each other like any other texts. Other columns are ignored.
-    About ``together`` different stretches are indexed at one place; where more
-    of them have one key, their windows are counted instead.
-    """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    stretches = stored(_stretches(rows.select("row", "text"), width), "stretches")
-    contents = stored(stretches.groupBy("key", "content").agg(F.count("*").alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("row", "start", "count")).alias("one")), "contents")
-    shared = stored(contents.groupBy("key").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops")).where("kinds > 1 or loops").select("key", "kinds"), "keys")
+def _repeated_spans(rows: DataFrame, width: int, together: int, scratch: Scratch) -> DataFrame:
+    """``row, spans``: the bytes ``a`` to ``b`` of each row that repeated windows cover, as sorted overlapping spans."""
+    stretches = scratch.stored(_stretches(rows.select("row", "text"), width), "stretches")
+    contents = scratch.stored(stretches.groupBy("key", "content").agg(F.count("*").alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("row", "start", "count")).alias("one")), "contents")
+    shared = scratch.stored(contents.groupBy("key").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops")).where("kinds > 1 or loops").select("key", "kinds"), "keys")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,12 +183,27 @@ def remove_repeats(docs: DataFrame, width: int = 200, together: int = 2000) -> D
 
     common = shared.where(F.col("kinds") > together)
     total = shared.agg(F.sum("kinds")).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // max(1, together))
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // max(1, together))
     partly = _partly_repeated(texts(shared.where(F.col("kinds") <= together)), width, buckets)
     if not common.isEmpty():
-        partly = partly.union(_common_windows(texts(common), width))
-    repeated = stored(partly.union(contents.where("copies > 1").select("content", F.lit(0).cast("bigint"), F.col("one.count"))), "repeated")
-    spans = stretches.join(repeated, "content").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + width - 1).alias("b")))).alias("spans"))
+        partly = partly.union(_common_windows(texts(common), width, scratch))
+    repeated = scratch.stored(partly.union(contents.where("copies > 1").select("content", F.lit(0).cast("bigint"), F.col("one.count"))), "repeated")
+    return stretches.join(repeated, "content").groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + width - 1).alias("b")))).alias("spans"))
+
+
+def remove_repeats(docs: DataFrame, width: int = 200, together: int = 2000) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``doc_id, text``.
+
+    ``kept`` has the UTF-8 bytes left when each byte goes that a string of
+    ``width`` bytes covers which also starts elsewhere, in the same text or
+    another. Null texts are empty; shorter texts stay whole. Equal rows are
+    copies of each other like any other texts. Other columns are ignored.
+    About ``together`` different stretches are indexed at one place; where more
+    of them have one key, their windows are counted instead.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    with Scratch(docs.sparkSession, "repeats") as scratch:
+        spans = stored(_repeated_spans(rows, width, together, scratch), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
