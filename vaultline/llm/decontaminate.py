@@ -68,7 +68,7 @@ def latent_axes(docs: DataFrame, items: Items, seed: int = 11, parts: int = 16)
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, table, passages = shared.value, np.zeros((n, _RANK + 1), np.float32), 0
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 20):
+            for piece in slices(batch, "text", 1 << 17):
                 codes, first = word_codes(piece.column("text"), _BREAKS)
                 if not len(codes):
                     continue
@@ -124,7 +124,50 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, copied: float = 0.7, reworded: float = 0.5, least_words: int = 8, block: int = 5000) -> DataFrame:
+class Overlap:
+    """How many of an item's distinct words stand around a window, for many windows and items at once.
+
+    A word of an item is a bit; items of more than 64 distinct words take several columns of bits.
+    """
+
+    def __init__(self, items: Items, least: float) -> None:
+        sets = [np.unique(w) for w in items.words]
+        columns = [-(-len(own) // 64) for own in sets]
+        self._first = np.cumsum([0, *columns])
+        self._bits = np.zeros((len(items.vocabulary), self._first[-1]), np.uint64)
+        for first, own in zip(self._first.tolist(), sets):
+            nth = np.arange(len(own))
+            self._bits[np.searchsorted(items.vocabulary, own), first + nth // 64] = np.uint64(1) << (nth % 64).astype(np.uint64)
+        size = np.array([len(w) for w in items.words])
+        # Every distinct word that is missing leaves at least one place of the item unmatched.
+        self._least = np.array([len(s) for s in sets]) - (1 - least) * size
+        self._around = -(-size // _STEP)
+
+    def steps(self, places: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """The words of each item that each step has."""
+        known = np.flatnonzero(places < len(self._bits))
+        step = np.searchsorted(heads, known, "right") - 1
+        out = np.zeros((len(heads), self._bits.shape[1]), np.uint64)
+        if len(known):
+            starts = np.flatnonzero(np.concatenate(([True], step[1:] != step[:-1])))
+            out[step[starts]] = np.bitwise_or.reduceat(self._bits[places[known]], starts, axis=0)
+        return out
+
+    def enough(self, steps: np.ndarray, windows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Whether the text around each window has enough words of the item beside it."""
+        found = np.zeros(len(windows), np.int64)
+        column, around = self._first[items], self._around[items]
+        for k in range(int(np.diff(self._first).max())):
+            own = np.flatnonzero(column + k < self._first[items + 1])
+            bits = np.zeros(len(own), np.uint64)
+            for far in range(-int(self._around.max()), int(self._around.max()) + 2):
+                near = np.flatnonzero((-far <= around[own]) & (far <= around[own] + 1) & (windows[own] + far >= 0) & (windows[own] + far < len(steps)))
+                bits[near] |= steps[windows[own[near]] + far, column[own[near]] + k]
+            found[own] += np.bitwise_count(bits)
+        return found >= self._least[items]
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, copied: float = 0.7, reworded: float = 0.5, least_words: int = 8, block: int = 500) -> DataFrame:
     """``doc_id, item_id, common`` for each document and benchmark item found in it.
 
     ``common`` is the share of the item's words that the document has in the
@@ -159,14 +202,15 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, table, wanted, owner = shared.value
         lists = [w.tolist() for w in items.words]
-        sets = [set(w) for w in lists]
+        overlap = Overlap(items, min(copied, reworded))
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 20):
+            for piece in slices(batch, "text", 1 << 17):
                 codes, first = word_codes(piece.column("text"), _BREAKS)
                 if not len(codes):
                     continue
                 heads, bounds = _steps(first)
-                sums = np.add.reduceat(table[_places(codes, items.vocabulary)], heads, axis=0)
+                places = _places(codes, items.vocabulary)
+                sums, steps = np.add.reduceat(table[places], heads, axis=0), overlap.steps(places, heads)
                 last = np.zeros(len(heads), bool)
                 last[bounds[1:][np.diff(bounds) > 0] - 1] = True
                 window = sums.copy()
@@ -174,22 +218,14 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
                 text = np.repeat(np.arange(len(first) - 1), np.diff(bounds))
                 best: dict[tuple[int, int], float] = {}
                 for lo in range(0, len(window), 4096):
-                    near = np.argwhere(unit(window[lo : lo + 4096]) @ wanted.T >= cosine)
-                    around, of = {}, -1  # the distinct words around one window, by reach
+                    at, part = np.nonzero(unit(window[lo : lo + 4096]) @ wanted.T >= cosine)
+                    near = np.column_stack([at, part])[overlap.enough(steps, lo + at, owner[part])]
                     for w, part in near.tolist():
                         i, t = int(owner[part]), int(text[lo + w])
                         size = len(lists[i])
                         if best.get((t, i), 0) >= 1:
                             continue
                         at = int(heads[lo + w])
-                        if w != of:
-                            around, of = {}, w
-                        reach = 1 << size.bit_length()
-                        if reach not in around:
-                            around[reach] = set(codes[max(int(first[t]), at - reach) : min(int(first[t + 1]), at + 2 * _STEP + reach)].tolist())
-                        # Every distinct word that is missing leaves at least one place of the item unmatched.
-                        if len(sets[i]) - len(sets[i] & around[reach]) > (1 - min(copied, reworded)) * size:
-                            continue
                         region = codes[max(int(first[t]), at - size) : min(int(first[t + 1]), at + 2 * _STEP + size)].tolist()
                         common = common_words(lists[i], region) / size
                         answer = set(lists[i][-max(1, size // 4) :])

@@ -94,7 +94,7 @@ def match_lengths(texts: list[bytes]) -> list[np.ndarray]:
 def _stretches(rows: DataFrame, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text", 1 << 21):
+            for piece in slices(batch, "text", 1 << 19):
                 data, at = text_bytes(piece.column("text"))
                 if len(data) < width:
                     continue
