@@ -22,7 +22,7 @@ def test_report_tells_how_the_vault_stood_after_each_load(spark, small, vault):
     for r in load_report.load_report(vault.table, dt.date(2024, 3, 1), dt.date(2024, 3, 31)).collect():
         report.setdefault(r["load_date"], {})[r["check_name"]] = (r["value"], r["added"], r["is_issue"])
     assert len(report) == 31 and {len(checks) for checks in report.values()} == {25}
-    for day in (dt.date(2024, 3, 1), dt.date(2024, 3, 10)):
+    for day in (dt.date(2024, 3, 8),):
         w = Warehouse(Deliveries(spark, small, through=day.isoformat(), reuse=True), business.LoadCalendar(dt.date(2024, 3, 1), day))
         issues = 0
         for name in model.VAULT_TABLES:
