@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.text import clean_label
@@ -83,3 +83,35 @@ def campaign_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
         shared = shared.join(sizes.select(F.col("campaign_id").alias(f"campaign_{x}"), F.col("users").alias(f"users_{x}")), f"campaign_{x}")
     union = F.col("users_a") + F.col("users_b") - F.col("shared_users")
     return shared.select("campaign_a", "campaign_b", "shared_users", "users_a", "users_b", (F.col("shared_users") / union).alias("overlap"))
+
+
+def install_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who first installed on a day, how many had a session each day since."""
+    deliveries = Deliveries(spark, root)
+    cohorts = deliveries.cleansed(fd.INSTALLS).groupBy("user_id").agg(F.min("install_timestamp").alias("installed"))
+    cohorts = cohorts.withColumn("cohort_date", F.to_date("installed"))
+    # The last session of a day tells whether the user was active after the install.
+    days = deliveries.cleansed(fd.ACTIONS).groupBy("user_id", F.to_date("session_start").alias("day")).agg(F.max("session_start").alias("last"))
+    active = cohorts.join(days, "user_id").filter("last >= installed")
+    active = active.groupBy("cohort_date", F.datediff("day", "cohort_date").alias("day_number")).agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = cohorts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort_date").select(
+        "cohort_date", "day_number", "active_users", "cohort_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
+def ctr_by_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """CTR of a campaign's first, second, third ... show to the same user.
+
+    Shows are numbered within each hour and then shifted by what the earlier
+    hours hold, so that a user with very many shows is not one task.
+    """
+    person = ("campaign_id", "user_id")
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("timestamp"))
+    shows = sh.unique_shows(Deliveries(spark, root).cleansed(fd.SHOWS)).withColumn("hour", hour)
+    within = Window.partitionBy(*person, "hour").orderBy("timestamp", "banner_id", "geo")
+    earlier = Window.partitionBy(*person).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = shows.groupBy(*person, "hour").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = shows.withColumn("nth", F.row_number().over(within)).join(hours, [*person, "hour"])
+    counts = numbered.groupBy("campaign_id", (F.col("nth") + F.col("before")).alias("exposure")).agg(*sh.click_counts())
+    return sh.with_ctr(counts)

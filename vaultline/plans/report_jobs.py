@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.hashing import hash_key, ts_text
-from vaultline.functions.text import clean_label
+from vaultline.functions.text import city_key, clean_label
 from vaultline.operators import business, shows as sh
 from vaultline.operators.vault import current_rows
 from vaultline.plans.model import campaign_status, total_budget
@@ -87,8 +87,7 @@ def ctr_by_city(spark: SparkSession, root: str) -> DataFrame:
     normalised, then merged by city.
     """
     per_geo = _shows(spark, root).groupBy("geo").agg(*sh.click_counts())
-    lookup = sh.city_lookup(per_geo)
-    merged = per_geo.join(lookup, "geo").groupBy("city").agg(
+    merged = per_geo.withColumn("city", city_key(F.col("geo"))).groupBy("city").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
     )
     return sh.with_ctr(merged)
@@ -99,7 +98,7 @@ def geo_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     per_geo = Deliveries(spark, root).cleansed(fd.SHOWS).groupBy("geo").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    named = per_geo.join(sh.city_lookup(per_geo), "geo")
+    named = per_geo.withColumn("city", city_key(F.col("geo")))
     variants = Window.partitionBy("city")
     return named.select(
         "city",
