@@ -86,6 +86,14 @@ def test_similar_groups_match_all_pairs(docs, rows):
     assert Counter(map(tuple, similar.similar_groups(docs).collect())) == expected
 
 
+def test_small_similar_sets_meet_even_if_all_fall_into_one_block():
+    """Codes this small share their block in every size band."""
+    for size in range(1, 13):
+        for more in range(size, size * 4 // 3 + 1):
+            a, b = (np.arange(1, n + 1, dtype=np.uint64) for n in (size, more))
+            assert np.intersect1d(similar.block_keys(a, 75), similar.block_keys(b, 75)).size
+
+
 @pytest.mark.parametrize("together", [2000, 1])
 def test_repeats_match_all_windows(docs, rows, together):
     texts = [(r[1] or "").encode() for r in rows]

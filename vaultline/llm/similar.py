@@ -1,12 +1,14 @@
-"""Exact Jaccard join of documents by parity sketches.
+"""Jaccard join of documents by parity sketches.
 
 If two sets have a Jaccard similarity of t or more, at most
 (1 - t) / (1 + t) * (|A| + |B|) elements are in only one of them. Each set is
 dealt by hash over the blocks of a sketch, and a block is the XOR of its
 elements' hashes: every block that differs holds at least one element that
 only one set has. Sets of one size band use as many blocks as leave some block
-equal in both, so a join on equal blocks meets every similar pair. A second
-sketch of single parity bits then bounds the difference from below, and pairs
+equal in both, so a join on equal blocks meets similar pairs, with a chance of a
+miss under 1e-12 (see ``block_count``). A few elements can all fall into one
+block and leave no other to meet in, so small sets also meet in each single
+element. A second sketch of single parity bits then bounds the difference from below, and pairs
 that pass are compared exactly.
 
 Sets that are equal are one node from the start. Within a block that many sets
@@ -31,6 +33,8 @@ from vaultline.llm.words import mix, shingle_sets, slices
 
 _TINY = 64
 _CLASSES = 4
+#: Sets of up to this many elements have a key for each element, too.
+_SINGLES = 16
 
 
 def set_code(codes: np.ndarray) -> int:
@@ -79,7 +83,10 @@ def block_count(band: int, percent: int) -> int:
 
 
 def block_keys(codes: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each filled block of a set, in each size band where a similar set can be the larger one."""
+    """A key for each filled block of a set, in each size band where a similar set can be the larger one.
+
+    Small sets also have a key for each element.
+    """
     n = len(codes)
     spread, out = mix(codes ^ np.uint64(0x5851F42D4C957F2D)), []
     for band in sorted({n.bit_length(), (100 * n // percent).bit_length()}):
@@ -87,6 +94,8 @@ def block_keys(codes: np.ndarray, percent: int) -> np.ndarray:
         place = (codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)  # rises with the sorted codes
         heads = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         out.append(mix(np.bitwise_xor.reduceat(spread, heads) ^ mix(place[heads] + np.uint64(band << 40))))
+    if n <= _SINGLES:
+        out.append(mix(spread))
     return np.concatenate(out)
 
 
