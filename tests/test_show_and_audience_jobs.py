@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultline.operators.asof import nearest
-from vaultline.plans import show_jobs, vault_jobs
+from vaultline.plans import models, show_jobs, vault_jobs
 from vaultline.plans.warehouse import Deliveries, Warehouse
 from vaultline.sources import feeds as fd
-from vaultline.streaming import campaign_hours, landing, routing
+from vaultline.streaming import campaign_hours, landing, publish, routing
 
 
 def deliver(spark, root, rows):
@@ -116,3 +116,24 @@ def test_campaign_hours_follow_the_stream(spark, scratch):
     assert second == {(1, 10): (3, 1, 1 / 3), (1, 11): (1, 0, 0.0), (2, 0): (1, 0, 0.0)}
     changed = spark.read.parquet(target).groupBy("batch").count().collect()
     assert sorted(r["count"] for r in changed if r["count"]) == [2, 2]
+
+
+def test_published_rows_are_in_the_topic(spark, feeds):
+    rows = publish.publish_feed_messages(spark, feeds).collect()
+    assert sorted((r["msg_key"], r["src_line"]) for r in rows) == sorted(
+        (f.stem, n) for f, count in ((fd.SHOWS, 4), (fd.USERS, 4), (fd.BANNERS, 1), (fd.CAMPAIGNS, 1)) for n in range(2, count + 2)
+    )
+    campaign = next(json.loads(r["msg_value"]) for r in rows if r["msg_key"] == "CD_campaign")
+    assert campaign == {"campaign_id": "1", "daily_budget": "10.00", "start_date": "1.3.2024", "end_date": "9.3.2024", "_source": "CD_campaign"}
+
+
+def test_install_features_know_nothing_of_later_days(spark, scratch):
+    user = lambda n, day="2024-03-01": (day, n, "vip", "", "2024-01-01", None)
+    install = lambda n, at: ("2024-03-09", n, at, "баннер")
+    deliver(spark, scratch, {
+        fd.USERS: [user("1"), user("2"), user("3"), user("4", "2024-03-08")],
+        fd.SHOWS: [show("2024-03-02", "5", "1", "2024-03-01 10:00:00", clicked="1"), show("2024-03-08", "5", "1", "2024-03-07 10:00:00", clicked="1")],
+        fd.INSTALLS: [install("1", "2024-03-07 12:00:00"), install("2", "2024-03-02 12:00:00"), install("2", "2024-03-08 12:00:00")],
+    })
+    rows = {r["user_id"]: r for r in models.install_features(spark, scratch, dt.datetime(2024, 3, 5)).collect()}
+    assert {k: (r["label"], round(2.718281828 ** r["log_clicks"]) - 1) for k, r in rows.items()} == {1: (1.0, 1), 3: (0.0, 0)}
