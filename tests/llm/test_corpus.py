@@ -134,6 +134,28 @@ def test_redaction(spark, scratch):
     assert out == {1: "mail [EMAIL] or [PHONE], card [CARD], host [IP] and 999.1.1.1", 2: None, 3: ""}
 
 
+def test_local_numbers_and_credentials_are_found(spark):
+    """All numbers, names and keys here are made up for the test."""
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(24))
+    kinds = {
+        "phone": lambda: f"call +1 ({number(3)}) 555-{number(4)} now",
+        "local": lambda: f"call ({number(3)}) 555-{number(4)} now",
+        "order": lambda: f"order {number(8)} of",
+        "book": lambda: f"see 978-{number(1)}-{number(4)}-{number(4)}-{number(1)} in",
+        "named": lambda: f'token = "{key()}" here',
+        "plain": lambda: f"then {key()} there",
+        "words": lambda: f"the 2nd-{words(int(number(4)), 1)}-generation-model of",
+    }
+    often = {"phone": 300, "local": 60, "order": 300, "book": 200, "named": 200, "plain": 30, "words": 200}
+    texts = [(f"{kind}{i}", f"{words(i, 9)} {kinds[kind]()} {words(i + 1, 9)}") for kind, n in often.items() for i in range(n)]
+    found = personal_data.find_personal_data(spark.createDataFrame(texts, "id string, text string"), "id").where("size(exact) + size(added) > 0").collect()
+    caught = Counter(r["row"].rstrip("0123456789") for r in found)
+    assert all(caught[kind] >= 0.9 * often[kind] for kind in ("phone", "local", "named", "plain")), caught
+    assert all(caught[kind] <= 0.02 * often[kind] for kind in ("order", "book", "words")), caught
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(1, "http://a.example/", "<p>é"), (2, None, "<p>é"), (3, "u\r\nX: y", None), (None, "v", "")]
     archive.write_archive(spark.createDataFrame(pages, "page_id bigint, url string, html string"), f"{scratch}/w")

@@ -102,9 +102,10 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, "row")
     count = lambda rank: F.size(F.filter("exact", lambda x: x["rank"] == rank)).cast("bigint")
     return found.select(
-        "row.doc_id", *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(personal_data.KINDS)),
+        "row.doc_id", *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(("email", "ip", "card", "phone"))),
         F.sha2(personal_data.span_text(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
         personal_data.span_text(F.array_sort(F.concat("exact", "added"))).alias("spans"),
+        (F.size("exact") + F.size("added")).cast("bigint").alias("n_spans"),
     )
 
 
