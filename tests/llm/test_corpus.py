@@ -86,6 +86,27 @@ def test_similar_groups_match_all_pairs(docs, rows):
     assert Counter(map(tuple, similar.similar_groups(docs).collect())) == expected
 
 
+def test_variants_of_one_text_link_only_if_similar(spark):
+    """Variants share most of their words, but some are as close as 75% and others are not."""
+    rng = random.Random(8)
+    base, texts = words(70, 64).split(), []
+    for i in range(150):
+        own = list(base)
+        for at in rng.sample(range(64), rng.randint(1, 4)):
+            own[at] = rng.choice([f"own{i}", "shared"])
+        texts.append(" ".join(own))
+    shingles = [{tuple(t.split()[k : k + 5]) for k in range(60)} for t in texts]
+    group = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if 100 * len(shingles[i] & shingles[j]) >= 75 * len(shingles[i] | shingles[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = similar.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    assert 2 < len(set(group)) < 150
+
+
 def test_small_similar_sets_meet_even_if_all_fall_into_one_block():
     """Codes this small share their block in every size band."""
     for size in range(1, 13):

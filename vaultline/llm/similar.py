@@ -218,6 +218,21 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(test, "a bigint, b bigint, far double")
 
 
+def _lone_elements(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id, lone``: how many elements of each of ``sets`` no other of them has, where there are any."""
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                own = shingle_sets(piece.column("text"))
+                names = np.repeat(np.array([set_code(s) for s in own], np.int64), [len(s) for s in own])
+                yield pa.RecordBatch.from_pydict({"set_id": pa.array(names), "code": pa.array(np.concatenate(own).view(np.int64))})
+
+    texts = docs.join(sets.select(F.col("doc_id").alias("_doc")).distinct(), F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select("text")
+    holders = texts.mapInArrow(elements, "set_id bigint, code bigint").groupBy("code").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+    return holders.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("lone"))
+
+
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough."""
 
@@ -244,24 +259,27 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) ->
     return pairs.select("a", "b").join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _across(members: DataFrame, groups: DataFrame, sets: DataFrame, buckets: int, percent: int, chunk: int = 20_000) -> DataFrame:
+def _across(members: DataFrame, groups: DataFrame, docs: DataFrame, sets: DataFrame, buckets: int, percent: int, chunk: int = 20_000) -> DataFrame:
     """Possible pairs ``a, b`` of sets that share a block but are in different groups so far.
 
     Within a block, the sets outside its largest group are compared with all
-    others. Large blocks are split into chunks that each see those few.
+    others. Large blocks are split into chunks that each see those few. Many
+    variants of one text share most blocks without being similar to each other;
+    what only one of them has tells them apart, as all of it adds to a pair's
+    difference.
     """
 
     def compare(_: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(rows)).sort_by("key")
-        key, a, group, n = (table[c].to_numpy() for c in ("key", "a", "component", "n"))
+        key, a, group, n, lone = (table[c].to_numpy() for c in ("key", "a", "component", "n", "lone"))
         few, bits = table["few"].to_numpy(), table["bits"].to_pylist()
         heads = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         found = set()
         for lo, hi in zip(heads.tolist(), [*heads[1:].tolist(), len(key)]):
-            sketch, size, own = _folded(bits[lo:hi]), n[lo:hi], a[lo:hi]
+            sketch, size, own, single = _folded(bits[lo:hi]), n[lo:hi], a[lo:hi], lone[lo:hi]
             for i in np.flatnonzero(few[lo:hi]).tolist():
                 fit = (group[lo:hi] != group[lo + i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
-                at = np.flatnonzero(fit)
+                at = np.flatnonzero(fit & (single + single[i] <= most_difference(size + size[i], percent)))
                 near = at[np.bitwise_count(sketch[at] ^ sketch[i]).sum(1) <= most_difference(size[at] + size[i], percent)]
                 found.update((min(x, own[i]), max(x, own[i])) for x in own[near])
         yield pa.RecordBatch.from_pydict({"a": pa.array([int(x) for x, _ in found], pa.int64()), "b": pa.array([int(x) for _, x in found], pa.int64())})
@@ -270,9 +288,11 @@ def _across(members: DataFrame, groups: DataFrame, sets: DataFrame, buckets: int
     parts = labelled.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
     open_ = parts.agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts"), F.sum("size").alias("size")).where("parts > 1")
     chunks = F.ceil(F.col("size") / chunk).cast("int")
-    rows = labelled.join(open_, "key").withColumn("few", F.col("component") != F.col("main"))
+    rows = stored(labelled.join(open_, "key").withColumn("few", F.col("component") != F.col("main")), "open")
+    met = stored(sets.join(rows.select(F.col("a").alias("set_id")).distinct(), "set_id"), "met")
+    met = met.join(_lone_elements(docs, met), "set_id", "left").select(F.col("set_id").alias("a"), "n", "bits", F.coalesce("lone", F.lit(0)).alias("lone"))
     copies = F.when(F.col("few"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(F.pmod(F.xxhash64("a"), chunks).cast("int")))
-    rows = rows.select("key", "a", "component", "few", F.explode(copies).alias("chunk")).join(sets.select(F.col("set_id").alias("a"), "n", "bits"), "a")
+    rows = rows.select("key", "a", "component", "few", F.explode(copies).alias("chunk")).join(met, "a")
     return rows.groupBy(F.pmod("key", F.lit(4 * buckets)), "chunk").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
@@ -303,7 +323,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     apart = close.join(label("a"), "a", "left").join(label("b"), "b", "left").where("not (in_a <=> in_b) or in_a is null").select("a", "b")
     more = stored(_links(stored(apart, "apart"), docs, sets, percent), "links")
     groups = stored(components(first.union(more)), "groups")
-    gaps = stored(_across(meetings.where("key is not null").select("key", "a"), groups, sets, buckets, percent), "gaps")
+    gaps = stored(_across(meetings.where("key is not null").select("key", "a"), groups, docs, sets, buckets, percent), "gaps")
     last = _links(gaps, docs, sets, percent)
     groups = components(first.union(more).union(last))
 
