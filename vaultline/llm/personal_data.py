@@ -143,8 +143,8 @@ def _cues(taught: DataFrame, most: int = 500) -> DataFrame:
     """``word, cue``: the words before proposals that tell most about them, and how much likelier known cases make them."""
     known, other = F.sum("label"), F.sum(1 - F.col("label"))
     words = taught.where("word != ''").groupBy("word").agg(known.alias("known"), other.alias("other")).where("known + other >= 10")
-    all_ = taught.agg(F.log((known + 1) / (other + 1)).alias("usual"))
-    told = words.crossJoin(F.broadcast(all_)).select("word", (F.log((F.col("known") + 1) / (F.col("other") + 1)) - F.col("usual")).alias("cue"))  # one row
+    usual = taught.agg(F.log((known + 1) / (other + 1))).first()[0] or 0.0
+    told = words.select("word", (F.log((F.col("known") + 1) / (F.col("other") + 1)) - usual).alias("cue"))
     return told.orderBy(F.abs("cue").desc(), "word").limit(most)
 
 
