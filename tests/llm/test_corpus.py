@@ -150,8 +150,10 @@ def test_junk_does_not_set_its_own_limit(spark):
 
 def test_redaction(spark, scratch):
     made_up = "mail jo.x@mail.example.com or +1 (202) 555-0123, card 4111 1111 1111 1111, host 10.0.0.1 and 999.1.1.1"
-    spark.createDataFrame([(1, made_up), (2, None), (3, "")], "doc_id bigint, text string").write.parquet(f"{scratch}/d")
-    out = {r["doc_id"]: r["text"] for r in personal_data.redact(spark.read.parquet(f"{scratch}/d")).collect()}
+    spark.createDataFrame([(1, made_up, 7), (2, None, 8), (3, "", 9)], "doc_id bigint, text string, _spans int").write.parquet(f"{scratch}/d")
+    redacted = personal_data.redact(spark.read.parquet(f"{scratch}/d")).collect()
+    assert {r["doc_id"]: r["_spans"] for r in redacted} == {1: 7, 2: 8, 3: 9}
+    out = {r["doc_id"]: r["text"] for r in redacted}
     assert out == {1: "mail [EMAIL] or [PHONE], card [CARD], host [IP] and 999.1.1.1", 2: None, 3: ""}
 
 
