@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vaultline.streaming import landing, routing
@@ -102,3 +103,18 @@ def test_only_whole_strict_objects_are_routed(spark):
     sources = {r["msg_offset"]: r["source"] for r in routing.decode(messages).collect()}
     reasons = {r["msg_offset"]: r["reason"] for r in routing.quarantined(messages).collect()}
     assert {v: (sources[i], reasons.get(i)) for i, v in enumerate(values)} == values
+
+
+FOLDER_JOBS = (
+    landing.land_topic_messages,
+)
+
+
+@pytest.mark.parametrize("job", FOLDER_JOBS, ids=lambda job: job.__name__)
+def test_topic_table_may_be_a_folder_of_files(spark, small, scratch, job):
+    """The same messages, dealt over several files, give the same results."""
+    topic = spark.read.parquet(os.path.join(small, "topic_messages.parquet"))
+    topic.repartition(3).write.parquet(os.path.join(scratch, "topic_messages.parquet"))
+    whole, dealt = [job(spark, root).select(F.to_json(F.struct("*"))) for root in (small, scratch)]
+    assert whole.count() > 0
+    assert whole.exceptAll(dealt).count() == 0 and dealt.exceptAll(whole).count() == 0

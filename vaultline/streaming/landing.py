@@ -37,14 +37,13 @@ def topic_stream(
     path: str | None = None,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
-    file_glob: str = "*.parquet",
 ) -> DataFrame:
     """The topic as a streaming DataFrame with the topic's five columns.
 
     ``kafka`` holds reader options (``kafka.bootstrap.servers``, ``subscribe``,
     ``maxOffsetsPerTrigger``...); reading starts at the earliest offset.
-    Otherwise ``path`` is a folder of Parquet message files whose names match
-    ``file_glob``; new files are picked up as they arrive.
+    Otherwise ``path`` is a folder of Parquet message files, or a pattern of
+    folders and files; new files are picked up as they arrive.
     """
     if kafka:
         raw = (
@@ -62,7 +61,7 @@ def topic_stream(
             .cast("timestamp_ntz")
             .alias("msg_ts"),
         )
-    reader = spark.readStream.schema(routing.TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(routing.TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -186,8 +185,11 @@ def _topic_path(root: str) -> str:
 
 
 def topic_table(spark: SparkSession, root: str) -> DataFrame:
-    """The topic table of ``root`` read as a stream."""
-    return topic_stream(spark, root, file_glob=TOPIC_TABLE)
+    """The topic table of ``root`` read as a stream, be it one file or a folder of files.
+
+    A stream takes a plain path for a folder, but a pattern may name either.
+    """
+    return topic_stream(spark, f"{root.rstrip('/')}/{{{TOPIC_TABLE}}}")
 
 
 def _read_landed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
