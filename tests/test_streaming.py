@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from vaultline.streaming import landing, routing
+from vaultline.streaming import campaign_hours, landing, routing
 
 
 def _write_part(df, folder, name):
@@ -107,6 +107,7 @@ def test_only_whole_strict_objects_are_routed(spark):
 
 FOLDER_JOBS = (
     landing.land_topic_messages,
+    campaign_hours.stream_campaign_hours,
 )
 
 
