@@ -108,6 +108,7 @@ def test_only_whole_strict_objects_are_routed(spark):
 FOLDER_JOBS = (
     landing.land_topic_messages,
     campaign_hours.stream_campaign_hours,
+    landing.stream_ingest_counts,
 )
 
 
