@@ -109,6 +109,7 @@ FOLDER_JOBS = (
     landing.land_topic_messages,
     campaign_hours.stream_campaign_hours,
     landing.stream_ingest_counts,
+    landing.stream_land_typed_shows,
 )
 
 
