@@ -110,6 +110,7 @@ FOLDER_JOBS = (
     campaign_hours.stream_campaign_hours,
     landing.stream_ingest_counts,
     landing.stream_land_typed_shows,
+    landing.stream_quarantine_corrupt,
 )
 
 
