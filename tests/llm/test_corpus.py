@@ -228,3 +228,19 @@ def test_empty_tables(spark, docs):
     assert packing.pack(packing.token_pieces(none, TOKENIZER)).count() == 0
     assert quality_rules.keep_good(none).count() == 0
     assert personal_data.redact(none).count() == 0
+
+
+@pytest.mark.parametrize("use", [lambda docs: personal_data.find_personal_data(docs, "id")], ids=["find"])
+def test_every_proposal_takes_part_in_learning(spark, monkeypatch, use):
+    """Numbers made up for the test: each text has a phone number and an order number."""
+    n, seen, taught = 12_000, [], personal_data._taught
+
+    def counted(train, features):
+        seen.append(train.count())
+        return taught(train, features)
+
+    monkeypatch.setattr(personal_data, "_taught", counted)
+    text = F.format_string("call +1 202 55%05d today, order 7%07d is late", "id", "id")
+    assert use(spark.range(n).select("id", text.alias("text"))).count() == n
+    # Half of all proposals teach the trees, the others give cue words and thresholds.
+    assert abs(seen[0] - n) < 0.05 * n

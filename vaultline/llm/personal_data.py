@@ -14,9 +14,8 @@ functions and Spark ML.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -148,7 +147,13 @@ def _cues(taught: DataFrame, most: int = 500) -> DataFrame:
     return told.orderBy(F.abs("cue").desc(), "word").limit(most)
 
 
-def _accepted(rows: DataFrame, sample: int, recall: float, precision: float) -> DataFrame:
+def _taught(train: DataFrame, features: list[str]) -> PipelineModel:
+    """Boosted trees that tell known cases from other proposals, taught by every row of ``train``."""
+    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=12, maxDepth=4, maxBins=32, minInstancesPerNode=20, stepSize=0.3, seed=7)
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), trees]).fit(train)
+
+
+def _accepted(rows: DataFrame, recall: float, precision: float) -> DataFrame:
     """``row, added``: named credentials, and the proposals outside exact spans that score like known cases."""
     one = rows.select("row", "exact", F.explode("proposed").alias("p")).select("row", "exact", "p.*")
     meets = F.exists("exact", lambda x: (x["start"] < F.col("end")) & (F.col("start") < x["end"]))
@@ -158,7 +163,7 @@ def _accepted(rows: DataFrame, sample: int, recall: float, precision: float) ->
     word = F.when(secret, "").otherwise(F.lower(F.regexp_extract("before", r"(\p{L}+)[^\p{L}]*$", 1)))
     features = _features(F.col("rank"), _layout(F.col("match")), F.col("before"), F.col("after"))
     scored = one.where(~(secret & F.col("meets"))).select(
-        "row", "start", "end", "rank", "meets", F.xxhash64("match", "row", "start").alias("dice"),
+        "row", "start", "end", "rank", "meets", F.pmod(F.shiftright(F.xxhash64("match", "row", "start"), 21), F.lit(4)).alias("fold"),
         F.when(secret, named).otherwise(F.col("meets")).cast("double").alias("label"), word.alias("word"), *(c.alias(n) for n, c in features.items() if n != "rank"),
     )
     scored = stored(scored, "proposals")
@@ -166,49 +171,41 @@ def _accepted(rows: DataFrame, sample: int, recall: float, precision: float) ->
     collected = lambda spans: spans.groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("added"))
     certain = scored.where(secret & (F.col("label") == 1)).select("row", "start", "rank", "end")
 
-    # About `sample` proposals teach the trees, up to half of them of each label; weights restore their true shares.
-    cut = {r["label"]: min(1.0, sample / 2 / r["n"]) for r in scored.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(cut) < 2:
+    if scored.select("label").distinct().count() < 2:
         return collected(certain)
-    share = F.pmod(F.col("dice"), F.lit(1 << 20)) / float(1 << 20)
-    drawn = scored.where(reduce(lambda a, b: a | b, ((F.col("label") == k) & (share < v) for k, v in cut.items())))
-    weight = F.when(F.col("label") == 1, 1 / cut[1.0]).otherwise(1 / cut[0.0])
-    drawn = stored(drawn.withColumn("weight", weight).withColumn("fold", F.pmod(F.shiftright("dice", 21), F.lit(4))), "sample")
-    # One fold gives the cue words, two teach the trees, the last sets the thresholds.
-    cues = stored(_cues(drawn.where("fold = 0")), "cues")
+    # Every proposal takes part: one fold gives the cue words, two teach the trees, the last sets the thresholds.
+    cues = stored(_cues(scored.where("fold = 0")), "cues")
     with_cues = lambda df: df.join(F.broadcast(cues), "word", "left").fillna(0.0, ["cue"])  # at most 500 words
-    train = with_cues(drawn.where("fold in (1, 2)"))
+    train = with_cues(scored.where("fold in (1, 2)"))
     if train.select("label").distinct().count() < 2:
         return collected(certain)
-    trees = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=12, maxDepth=4, maxBins=32, minInstancesPerNode=20, stepSize=0.3, seed=7)
-    model = Pipeline(stages=[VectorAssembler(inputCols=[*features, "cue"], outputCol="features"), trees]).fit(train)
+    model = _taught(train, [*features, "cue"])
     score = lambda df: model.transform(with_cues(df)).withColumn("score", vector_to_array("probability")[1])
 
     # For each kind, the score that `recall` of held-out known cases reach, if enough of what reaches it is known.
-    tested = stored(score(drawn.where("fold = 3")).select("rank", "label", "weight", "score"), "held-out")
+    tested = stored(score(scored.where("fold = 3")).select("rank", "label", "score"), "held-out")
     low = tested.where("label = 1").groupBy("rank").agg(F.percentile_approx("score", F.lit(1 - recall), F.lit(1000)).alias("limit"))
-    right = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
-    limits = tested.join(low, "rank").where("score >= limit").groupBy("rank", "limit").agg(right.alias("right")).where(F.col("right") >= precision)
+    limits = tested.join(low, "rank").where("score >= limit").groupBy("rank", "limit").agg(F.avg("label").alias("right")).where(F.col("right") >= precision)
     # Four dotted numbers that are no address are versions or sections.
     new = score(scored.where((F.col("label") == 0) & ~F.col("meets") & (F.col("rank") != _IP_KIND)))
     new = new.join(F.broadcast(limits), "rank").where("score >= greatest(limit, 0.5)")  # a row for each kind
     return collected(certain.union(new.select("row", "start", "rank", "end")))
 
 
-def find_personal_data(docs: DataFrame, row: str, sample: int = 20_000, recall: float = 0.9, precision: float = 0.5) -> DataFrame:
+def find_personal_data(docs: DataFrame, row: str, recall: float = 0.9, precision: float = 0.5) -> DataFrame:
     """``row, exact, added`` for every row of ``docs``, named by its unique column ``row``.
 
     Both are arrays of ``start, rank, end``: code points, end exclusive, and
     the kind's index in ``KINDS``. ``exact`` has every span in an exact
     format. ``added`` has credentials that are named as such, and proposals
     that the trees accept; they meet no exact span, but can meet each other. A
-    null or empty text has neither. ``sample`` bounds the proposals that teach
-    the trees; without known and other proposals they accept nothing.
+    null or empty text has neither. All proposals teach the trees; without
+    known and other proposals they accept nothing.
     """
     read = lambda t: F.struct(exact_spans(t).alias("exact"), _proposals(t).alias("proposed"))
     rows = docs.select(F.col(row).alias("row"), let(F.coalesce("text", F.lit("")), read).alias("found")).select("row", "found.*")
     rows = stored(rows, "spans")
-    added = _accepted(rows, sample, recall, precision)
+    added = _accepted(rows, recall, precision)
     none = F.array().cast("array<struct<start: int, rank: int, end: int>>")
     return rows.select("row", "exact").join(added, "row", "left").select("row", "exact", F.coalesce("added", none).alias("added"))
 
