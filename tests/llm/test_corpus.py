@@ -230,7 +230,7 @@ def test_empty_tables(spark, docs):
     assert personal_data.redact(none).count() == 0
 
 
-@pytest.mark.parametrize("use", [lambda docs: personal_data.find_personal_data(docs, "id")], ids=["find"])
+@pytest.mark.parametrize("use", [lambda docs: personal_data.find_personal_data(docs, "id"), personal_data.redact], ids=["find", "redact"])
 def test_every_proposal_takes_part_in_learning(spark, monkeypatch, use):
     """Numbers made up for the test: each text has a phone number and an order number."""
     n, seen, taught = 12_000, [], personal_data._taught
