@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -95,3 +96,12 @@ def test_effectivity_daily_counts_every_version(spark, small):
     assert daily.agg(F.sum("linked_pairs")).first()[0] == versions.count()
     assert daily.agg(F.sum("effective_pairs")).first()[0] == versions.filter("is_effective").count()
     assert daily.filter(F.col("effective_pairs") > F.col("linked_pairs")).count() == 0
+
+
+@pytest.mark.parametrize("model", ["click_model"])
+def test_scores_are_stored(spark, small, model):
+    """The functions of a model are no part of the plans that use its scores."""
+    scores = job(model)(spark, small)
+    assert scores.count() > 0
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan and "Join" not in plan

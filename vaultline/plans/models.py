@@ -14,14 +14,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultline.llm.store import stored
 from vaultline.operators import shows as sh
 from vaultline.operators.vault import moment
 from vaultline.plans.report_jobs import show_key
 from vaultline.plans.warehouse import Deliveries
-from vaultline.session import checkpoint_ready
 from vaultline.sources import feeds as fd
 
 # Shows of these UTC days train the click model; the next days are scored.
@@ -62,6 +62,15 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def _scored(model: PipelineModel, rows: DataFrame, purpose: str, *columns: str | Column) -> DataFrame:
+    """Stored ``columns`` of the rows that ``model`` scored.
+
+    The rows are stored before, so that the model's functions run in a plan of
+    a single stage, and never in the plans of those who use the scores.
+    """
+    return stored(model.transform(stored(rows, f"{purpose}-input")).select(*columns), purpose)
+
+
 def _text(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("(none)"))
 
@@ -92,19 +101,31 @@ def click_features(spark: SparkSession, root: str) -> DataFrame:
 PRIOR_WEIGHT = 200.0
 
 
+def _value_counts(train: DataFrame, columns: tuple[str, ...], label: str, fold: Column) -> DataFrame:
+    """``column, value, fold, s, n``: labels and rows of each value of each column, in one pass over ``train``.
+
+    The table is stored, so Spark knows its size and can join it without a shuffle of the rows.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    values = train.select(fold.alias("fold"), F.col(label).alias("label"), each.alias("_v")).groupBy("_v.column", "_v.value", "fold")
+    return stored(values.agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n")), "value-counts")
+
+
+def _log_odds(labels: Column, rows: Column, prior: float) -> Column:
+    rate = (labels + F.lit(PRIOR_WEIGHT * prior)) / (rows + F.lit(PRIOR_WEIGHT))
+    return F.log(rate / (F.lit(1.0) - rate))
+
+
 def target_encode(train: DataFrame, rows: DataFrame, columns: tuple[str, ...], label: str) -> DataFrame:
     """Replace each categorical column by the log-odds of its smoothed training rate.
 
     Rates shrink towards the overall rate with ``PRIOR_WEIGHT`` pseudo-rows, so
-    rare values carry little weight. The per-value tables have one row per
-    distinct value and are joined back (broadcast by adaptive execution).
+    rare values carry little weight.
     """
     prior = train.agg(F.avg(label).alias("p")).first()["p"] or 0.0
-    out = rows
+    counts, out = _value_counts(train, columns, label, F.lit(0)), rows
     for c in columns:
-        stats = train.groupBy(c).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        rate = (F.col("_s") + F.lit(PRIOR_WEIGHT * prior)) / (F.col("_n") + F.lit(PRIOR_WEIGHT))
-        table = stats.select(c, F.log(rate / (F.lit(1.0) - rate)).alias(f"{c}_te"))
+        table = counts.filter(F.col("column") == c).select(F.col("value").alias(c), _log_odds(F.col("s"), F.col("n"), prior).alias(f"{c}_te"))
         out = out.join(table, c, "left")
     default = math.log(prior / (1 - prior)) if 0.0 < prior < 1.0 else 0.0
     return out.fillna({f"{c}_te": default for c in columns})
@@ -118,19 +139,14 @@ FOLDS = 5
 def target_encode_out_of_fold(train: DataFrame, columns: tuple[str, ...], label: str, key: str) -> DataFrame:
     """Training rows with each column's smoothed rate computed from the other folds."""
     prior = train.agg(F.avg(label).alias("p")).first()["p"] or 0.0
-    out = train.withColumn("_fold", F.abs(F.xxhash64(key)) % FOLDS)
+    fold = F.abs(F.xxhash64(key)) % FOLDS
+    counts, out = _value_counts(train, columns, label, fold), train.withColumn("_fold", fold)
+    value = Window.partitionBy("column", "value")  # at most one row per fold
+    rest = [F.sum(c).over(value) - F.col(c) for c in ("s", "n")]
+    rates = stored(counts.select("column", "value", "fold", _log_odds(*rest, prior).alias("rate")), "value-rates")
     for c in columns:
-        total = train.groupBy(c).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        per_fold = out.groupBy(c, "_fold").agg(F.sum(label).alias("_sf"), F.count(F.lit(1)).alias("_nf"))
-        rest_s = F.col("_s") - F.col("_sf")
-        rest_n = F.col("_n") - F.col("_nf")
-        rate = (rest_s + F.lit(PRIOR_WEIGHT * prior)) / (rest_n + F.lit(PRIOR_WEIGHT))
-        out = (
-            out.join(total, c, "left")
-            .join(per_fold, [c, "_fold"], "left")
-            .withColumn(f"{c}_te", F.log(rate / (F.lit(1.0) - rate)))
-            .drop("_s", "_n", "_sf", "_nf")
-        )
+        table = rates.filter(F.col("column") == c).select(F.col("value").alias(c), F.col("fold").alias("_fold"), F.col("rate").alias(f"{c}_te"))
+        out = out.join(table, [c, "_fold"], "left")
     return out.drop("_fold")
 
 
@@ -140,17 +156,13 @@ def click_model(spark: SparkSession, root: str) -> DataFrame:
     Each context feature becomes its smoothed training click rate (as
     log-odds); a logistic regression weighs the features.
     """
-    checkpoint_ready(spark)
-    rows = click_features(spark, root)
-    # The training rows feed every encoding join; cutting their lineage keeps
-    # the plans small and lets a lost executor resume from the checkpoint.
-    train = rows.filter(F.col("event_date").between(*CLICK_TRAIN_DAYS)).checkpoint()
-    encoded_train = target_encode_out_of_fold(train, CLICK_FEATURES, "label", "show_key").checkpoint()
-    features = tuple(f"{c}_te" for c in CLICK_FEATURES)
-    model = fit_logistic(encoded_train, (), features, "label")
+    # Both periods come from one pass over the feeds.
+    rows = stored(click_features(spark, root).filter(F.col("event_date").between(CLICK_TRAIN_DAYS[0], CLICK_SCORE_DAYS[1])), "click-features")
+    train = rows.filter(F.col("event_date").between(*CLICK_TRAIN_DAYS))
+    encoded_train = stored(target_encode_out_of_fold(train, CLICK_FEATURES, "label", "show_key"), "click-training")
+    model = fit_logistic(encoded_train, (), tuple(f"{c}_te" for c in CLICK_FEATURES), "label")
     score = target_encode(train, rows.filter(F.col("event_date").between(*CLICK_SCORE_DAYS)), CLICK_FEATURES, "label")
-    scored = model.transform(score).select("show_key", positive_probability().alias("p_click"))
-    return scored
+    return _scored(model, score, "click-scores", "show_key", positive_probability().alias("p_click"))
 
 
 # Exposure counts before this moment, installs from it on.
