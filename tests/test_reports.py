@@ -98,7 +98,7 @@ def test_effectivity_daily_counts_every_version(spark, small):
     assert daily.filter(F.col("effective_pairs") > F.col("linked_pairs")).count() == 0
 
 
-@pytest.mark.parametrize("model", ["click_model"])
+@pytest.mark.parametrize("model", ["click_model", "install_propensity_model"])
 def test_scores_are_stored(spark, small, model):
     """The functions of a model are no part of the plans that use its scores."""
     scores = job(model)(spark, small)

@@ -197,13 +197,9 @@ def install_features(spark: SparkSession, root: str, cutoff: dt.datetime = INSTA
 
 def install_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a later install for every user without one at the cut-off, trained on four fifths of them."""
-    rows = install_features(spark, root)
+    rows = stored(install_features(spark, root), "install-features")
     train = rows.filter(~F.col("held_out")).persist()
     model = fit_logistic(train, ("segment", "tariff", "active"), ("log_shows", "log_clicks"), "label")
     train.unpersist()
-    return model.transform(rows).select(
-        "user_id",
-        positive_probability().alias("p_install"),
-        F.col("label").cast("boolean").alias("installed"),
-        "held_out",
-    )
+    installed = F.col("label").cast("boolean").alias("installed")
+    return _scored(model, rows, "install-scores", "user_id", positive_probability().alias("p_install"), installed, "held_out")
