@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,19 @@ def test_topic_table_may_be_a_folder_of_files(spark, small, scratch, job):
     whole, dealt = [job(spark, root).select(F.to_json(F.struct("*"))) for root in (small, scratch)]
     assert whole.count() > 0
     assert whole.exceptAll(dealt).count() == 0 and dealt.exceptAll(whole).count() == 0
+
+
+# Jobs tried on a table whose files have names of their own.
+NAMED_JOBS = (campaign_hours.stream_campaign_hours,)
+
+
+@pytest.mark.parametrize("job", NAMED_JOBS, ids=lambda job: job.__name__)
+def test_files_of_a_topic_table_may_have_any_name(spark, small, scratch, job):
+    """A table written by another tool, without the usual ending of its files."""
+    source = os.path.join(small, "topic_messages.parquet")
+    table = os.path.join(scratch, "topic_messages.parquet")
+    os.makedirs(table)
+    shutil.copyfile(source, os.path.join(table, "part-0"))
+    whole, named = [job(spark, root).select(F.to_json(F.struct("*"))) for root in (small, scratch)]
+    assert whole.count() > 0
+    assert whole.exceptAll(named).count() == 0 and named.exceptAll(whole).count() == 0

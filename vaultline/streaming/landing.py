@@ -37,13 +37,15 @@ def topic_stream(
     path: str | None = None,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    names: str = "*.parquet",
 ) -> DataFrame:
     """The topic as a streaming DataFrame with the topic's five columns.
 
     ``kafka`` holds reader options (``kafka.bootstrap.servers``, ``subscribe``,
     ``maxOffsetsPerTrigger``...); reading starts at the earliest offset.
     Otherwise ``path`` is a folder of Parquet message files, or a pattern of
-    folders and files; new files are picked up as they arrive.
+    folders and files; new files whose name matches ``names`` are picked up as
+    they arrive.
     """
     if kafka:
         raw = (
@@ -61,7 +63,7 @@ def topic_stream(
             .cast("timestamp_ntz")
             .alias("msg_ts"),
         )
-    reader = spark.readStream.schema(routing.TOPIC_SCHEMA).option("pathGlobFilter", "*.parquet")
+    reader = spark.readStream.schema(routing.TOPIC_SCHEMA).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -188,8 +190,9 @@ def topic_table(spark: SparkSession, root: str) -> DataFrame:
     """The topic table of ``root`` read as a stream, be it one file or a folder of files.
 
     A stream takes a plain path for a folder, but a pattern may name either.
+    Every file of the folder belongs to the table, as in a batch read.
     """
-    return topic_stream(spark, f"{root.rstrip('/')}/{{{TOPIC_TABLE}}}")
+    return topic_stream(spark, f"{root.rstrip('/')}/{{{TOPIC_TABLE}}}", names="*")
 
 
 def _read_landed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
