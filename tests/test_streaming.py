@@ -126,7 +126,7 @@ def test_topic_table_may_be_a_folder_of_files(spark, small, scratch, job):
 
 
 # Jobs tried on a table whose files have names of their own.
-NAMED_JOBS = (campaign_hours.stream_campaign_hours, landing.stream_ingest_counts)
+NAMED_JOBS = (campaign_hours.stream_campaign_hours, landing.stream_ingest_counts, landing.stream_land_typed_shows)
 
 
 @pytest.mark.parametrize("job", NAMED_JOBS, ids=lambda job: job.__name__)
