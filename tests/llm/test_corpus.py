@@ -242,5 +242,5 @@ def test_every_proposal_takes_part_in_learning(spark, monkeypatch, use):
     monkeypatch.setattr(personal_data, "_taught", counted)
     text = F.format_string("call +1 202 55%05d today, order 7%07d is late", "id", "id")
     assert use(spark.range(n).select("id", text.alias("text"))).count() == n
-    # Half of all proposals teach the trees, the others give cue words and thresholds.
-    assert abs(seen[0] - n) < 0.05 * n
+    # Both numbers of each text are proposals, and all of them teach the trees.
+    assert seen == [2 * n]

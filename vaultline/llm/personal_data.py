@@ -163,7 +163,7 @@ def _accepted(rows: DataFrame, recall: float, precision: float) -> DataFrame:
     word = F.when(secret, "").otherwise(F.lower(F.regexp_extract("before", r"(\p{L}+)[^\p{L}]*$", 1)))
     features = _features(F.col("rank"), _layout(F.col("match")), F.col("before"), F.col("after"))
     scored = one.where(~(secret & F.col("meets"))).select(
-        "row", "start", "end", "rank", "meets", F.pmod(F.shiftright(F.xxhash64("match", "row", "start"), 21), F.lit(4)).alias("fold"),
+        "row", "start", "end", "rank", "meets",
         F.when(secret, named).otherwise(F.col("meets")).cast("double").alias("label"), word.alias("word"), *(c.alias(n) for n, c in features.items() if n != "rank"),
     )
     scored = stored(scored, "proposals")
@@ -173,21 +173,18 @@ def _accepted(rows: DataFrame, recall: float, precision: float) -> DataFrame:
 
     if scored.select("label").distinct().count() < 2:
         return collected(certain)
-    # Every proposal takes part: one fold gives the cue words, two teach the trees, the last sets the thresholds.
-    cues = stored(_cues(scored.where("fold = 0")), "cues")
-    with_cues = lambda df: df.join(F.broadcast(cues), "word", "left").fillna(0.0, ["cue"])  # at most 500 words
-    train = with_cues(scored.where("fold in (1, 2)"))
-    if train.select("label").distinct().count() < 2:
-        return collected(certain)
-    model = _taught(train, [*features, "cue"])
-    score = lambda df: model.transform(with_cues(df)).withColumn("score", vector_to_array("probability")[1])
-
-    # For each kind, the score that `recall` of held-out known cases reach, if enough of what reaches it is known.
-    tested = stored(score(scored.where("fold = 3")).select("rank", "label", "score"), "held-out")
-    low = tested.where("label = 1").groupBy("rank").agg(F.percentile_approx("score", F.lit(1 - recall), F.lit(1000)).alias("limit"))
-    limits = tested.join(low, "rank").where("score >= limit").groupBy("rank", "limit").agg(F.avg("label").alias("right")).where(F.col("right") >= precision)
+    # Cue words, trees and thresholds each come from every proposal.
+    cues = stored(_cues(scored), "cues")
+    with_cues = scored.join(F.broadcast(cues), "word", "left").fillna(0.0, ["cue"])  # at most 500 words
+    model = _taught(with_cues, [*features, "cue"])
+    scores = model.transform(with_cues).withColumn("score", vector_to_array("probability")[1])
+    scores = stored(scores.select("row", "start", "rank", "end", "meets", "label", "score"), "scores")
+
+    # For each kind, the score that `recall` of known cases reach, if enough of what reaches it is known.
+    low = scores.where("label = 1").groupBy("rank").agg(F.percentile_approx("score", F.lit(1 - recall), F.lit(1000)).alias("limit"))
+    limits = scores.join(F.broadcast(low), "rank").where("score >= limit").groupBy("rank", "limit").agg(F.avg("label").alias("right")).where(F.col("right") >= precision)
     # Four dotted numbers that are no address are versions or sections.
-    new = score(scored.where((F.col("label") == 0) & ~F.col("meets") & (F.col("rank") != _IP_KIND)))
+    new = scores.where((F.col("label") == 0) & ~F.col("meets") & (F.col("rank") != _IP_KIND))
     new = new.join(F.broadcast(limits), "rank").where("score >= greatest(limit, 0.5)")  # a row for each kind
     return collected(certain.union(new.select("row", "start", "rank", "end")))
 
