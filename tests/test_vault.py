@@ -8,8 +8,9 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from vaultline.functions import hashing
 from vaultline.functions.hashing import hash_diff, hash_key, ts_text
-from vaultline.operators import business, vault
+from vaultline.operators import business, quality, vault
 from vaultline.plans import model
 from vaultline.plans.pipeline import VaultStore, backfill, load_increment
 from vaultline.plans.warehouse import Deliveries, Warehouse
@@ -227,3 +228,20 @@ def test_campaign_budget_type(spark, small):
 
     sat = Warehouse(Deliveries(spark, small)).table("sat_campaign")
     assert dict(sat.dtypes)["daily_budget"] == "decimal(15,2)"
+
+
+def test_packed_keys_stay_distinct(spark):
+    """Hash keys take half their bytes; texts made up to resemble them stay apart."""
+    key = "0123456789abcdef" * 2
+    texts = [key, key.upper(), key[:-1], key + "\n", "", "\x01#Eg", None]
+    packed = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "k string").select(hashing.packed_key(F.col("k"))).collect()]
+    assert bytes(packed[0]) == bytes.fromhex(key) and packed[-1] is None
+    assert len({bytes(p) for p in packed[:-1]}) == len(texts) - 1
+
+
+def test_orphans_count_every_row_of_a_key(spark):
+    """Made-up keys: two rows without a parent share one key, and one row has none."""
+    child = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "k string")
+    parent = spark.createDataFrame([("a",)], "k string")
+    count = lambda **how: quality.orphan_count("c", child, "k", parent, "k", **how).first()["orphans"]
+    assert (count(), count(null_is_orphan=False)) == (3, 2)
