@@ -58,7 +58,8 @@ def append_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("append")
+    # Hash keys are hexadecimal text, which zstd halves and the default codec doesn't.
+    writer = observed.write.mode("append").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
