@@ -24,15 +24,16 @@ def store_in_buckets(rows: DataFrame, folder: str, name: str, buckets: int) -> D
     """Write ``rows`` as ``buckets`` sorted files by show key, registered so that Spark knows their layout."""
     table = f"{name}_{os.path.basename(folder).replace('-', '_')}"
     dealt = rows.repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY)
-    dealt.option("path", f"{folder}/{name}").saveAsTable(table)
+    dealt.option("compression", "zstd").option("path", f"{folder}/{name}").saveAsTable(table)
     return rows.sparkSession.table(table)
 
 
 def show_tables(warehouse: Warehouse, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Links, details and metrics of all shows in equal buckets. Links keep their business keys."""
+    """Links, details and metrics of all shows in equal buckets. Links have business keys in place of most hash keys."""
     spark = warehouse.d.spark
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    whole = replace(model.LNK_SHOW, carry=("banner_id", "campaign_id", "user_id", "geo"))
+    columns = (KEY, "hub_campaign_hk", "event_timestamp", "load_dts", "record_source")
+    whole = replace(model.LNK_SHOW, output=columns, carry=("banner_id", "campaign_id", "user_id", "geo"))
     links = store_in_buckets(vault.keyed_history(whole, warehouse.inputs("lnk_show")), folder, "lnk_show", buckets)
     details = store_in_buckets(warehouse.table("sat_show_detail"), folder, "sat_show_detail", buckets)
     metrics = business.show_metrics_history(links, details, warehouse.table("sat_campaign"), warehouse.calendar)
@@ -60,7 +61,7 @@ def show_mart(spark: SparkSession, root: str) -> DataFrame:
         KEY, "event_timestamp", "banner_id", "campaign_id", "user_id", text("geo"), text("placement"), text("device_type"), text("os"), "is_clicked",
         text("creative_type"), text("size"), "daily_budget", text("campaign_status"), text("segment"), text("tariff"), "cpm", "cpc", "ctr",
     )
-    mart.write.parquet(f"{folder}/show_mart")
+    mart.write.option("compression", "zstd").parquet(f"{folder}/show_mart")
     return spark.read.parquet(f"{folder}/show_mart")
 
 
