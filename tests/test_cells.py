@@ -110,3 +110,10 @@ def test_lenient_end_date(spark):
     staged = staged_rows(raw, fd.USERS).collect()
     assert [(r["user_id"], r["date_end"]) for r in staged] == [(1, None)]
     assert [r["column_name"] for r in rejected_rows(raw, fd.USERS).collect()] == ["date_create"]
+
+
+def test_a_line_break_after_a_timestamp_is_no_part_of_it(spark):
+    """Texts made up for the test."""
+    rows = spark.createDataFrame([("2024-03-01T10:11:12.5\n",), ("2024-03-01T10:11:12.5+03:00",)], "raw string")
+    got = [r[0] for r in rows.select(cells.parse_iso_timestamp(F.col("raw")).cast("string")).collect()]
+    assert got == ["2024-03-01 10:11:12.5", "2024-03-01 07:11:12.5"]
