@@ -198,7 +198,8 @@ def backfill(store: VaultStore, root: str, through: dt.date) -> None:
             store.append(name, table)
     store.append(SET_ASIDE, w.show_detail_quarantine())
     store.append(DAY_COUNTS, business.campaign_daily_counts(store.table("sat_show_detail")))
-    store.write_open(WAITING, store.table("lnk_show").join(store.table("bsat_show_metrics"), "lnk_show_hk", "left_anti"))
+    # A campaign stays open once it has a version, so the shows without metrics are those of campaigns without any.
+    store.write_open(WAITING, store.table("lnk_show").join(store.table("sat_campaign"), "hub_campaign_hk", "left_anti"))
     store.publish()
 
 
