@@ -41,7 +41,9 @@ def replace_dates(rows: DataFrame, path: str, day: str | None = None) -> DataFra
     no rows any more ends up empty instead of keeping its old rows.
     """
     spark, seen = rows.sparkSession, Observation()
-    rows.observe(seen, F.collect_set(F.col(DAY).cast("string")).alias("days")).write.mode("overwrite").option(
+    # A task sorts its rows by date to write them, so tasks are first made even in size.
+    even = rows.hint("rebalance", DAY)
+    even.observe(seen, F.collect_set(F.col(DAY).cast("string")).alias("days")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(DAY).parquet(path)
     stored = _stored_days(spark, path)
