@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from oracle import job
@@ -98,6 +98,17 @@ def test_effectivity_daily_counts_every_version(spark, small):
     assert daily.filter(F.col("effective_pairs") > F.col("linked_pairs")).count() == 0
 
 
+def test_models_score_after_observed_metrics(spark):
+    """A session that has observed metrics can't be sent to executors, so no fitted model may hold it."""
+    from vaultline.plans.models import fit_logistic, positive_probability
+
+    rows = spark.range(40).select(F.col("id").cast("double").alias("x"), (F.col("id") >= 20).cast("double").alias("label"))
+    seen = Observation()
+    assert rows.observe(seen, F.count(F.lit(1)).alias("n")).count() == seen.get["n"]
+    scored = fit_logistic(rows, (), ("x",), "label").transform(rows).select("label", positive_probability().alias("p")).collect()
+    assert len(scored) == 40 and all((r["p"] >= 0.5) == (r["label"] == 1) for r in scored)
+
+
 @pytest.mark.parametrize("model", ["click_model", "install_propensity_model"])
 def test_scores_are_stored(spark, small, model):
     """The functions of a model are no part of the plans that use its scores."""

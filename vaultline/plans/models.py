@@ -22,6 +22,7 @@ from vaultline.operators import shows as sh
 from vaultline.operators.vault import moment
 from vaultline.plans.report_jobs import show_key
 from vaultline.plans.warehouse import Deliveries
+from vaultline.session import run_dir
 from vaultline.sources import feeds as fd
 
 # Shows of these UTC days train the click model; the next days are scored.
@@ -37,6 +38,9 @@ def fit_logistic(
     """Fit indexers, one-hot encoders and a logistic regression.
 
     Unseen or NULL categories at scoring time map to an extra "unknown" slot.
+    The model is saved and loaded: a freshly fitted one holds a training
+    summary with the session in it, which can't go to the executors once the
+    session has observed metrics.
     """
     stages = []
     if categorical:
@@ -54,7 +58,9 @@ def fit_logistic(
         VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + list(numeric), outputCol="features")
     )
     stages.append(LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=50))
-    return Pipeline(stages=stages).fit(train)
+    path = run_dir(train.sparkSession, "model")
+    Pipeline(stages=stages).fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def positive_probability() -> Column:
