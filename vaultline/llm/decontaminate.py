@@ -27,7 +27,7 @@ _RANK = 128
 
 
 class Items(NamedTuple):
-    """One block of benchmark items: ids, word codes, and the sorted distinct codes of all of them."""
+    """One block of benchmark items, shortest first: ids, word codes, and the sorted distinct codes of all of them."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -37,7 +37,7 @@ class Items(NamedTuple):
 def _read_items(rows: list, least_words: int) -> Items:
     codes, first = word_codes(pa.array([r["text"] for r in rows], pa.string()), _BREAKS)
     words = [codes[a:b] for a, b in zip(first[:-1], first[1:])]
-    long = [i for i, w in enumerate(words) if len(w) >= least_words]
+    long = sorted((i for i, w in enumerate(words) if len(w) >= least_words), key=lambda i: len(words[i]))
     return Items([rows[i]["item_id"] for i in long], [words[i] for i in long], np.unique(np.concatenate([words[i] for i in long])) if long else codes[:0])
 
 
@@ -55,6 +55,21 @@ def _steps(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[text] + (np.arange(bounds[-1]) - bounds[text]) * _STEP, bounds
 
 
+def _step_words(places: np.ndarray, heads: np.ndarray, nothing: int) -> np.ndarray:
+    """A row for each step with the places of its words, filled up with ``nothing``."""
+    nth = np.arange(_STEP)
+    at = heads[:, None] + nth
+    return np.where(nth < np.diff(np.append(heads, len(places)))[:, None], places[np.minimum(at, len(places) - 1)], nothing)
+
+
+def _joined(table: np.ndarray, steps: np.ndarray, join: np.ufunc = np.add) -> np.ndarray:
+    """The sum, or what else ``join`` makes, of the table's rows for the words of each step."""
+    out = table[steps[:, 0]]
+    for k in range(1, steps.shape[1]):
+        join(out, table[steps[:, k]], out=out)
+    return out
+
+
 def latent_axes(docs: DataFrame, items: Items, seed: int = 11, parts: int = 16) -> np.ndarray:
     """The vector of each of the vocabulary's words in the latent space.
 
@@ -75,16 +90,14 @@ def latent_axes(docs: DataFrame, items: Items, seed: int = 11, parts: int = 16)
                 at = _places(codes, vocabulary)
                 heads, _ = _steps(first)
                 passages += len(heads)
-                known = np.flatnonzero(at < n)
-                passage = np.searchsorted(heads, known, "right") - 1
-                cells = np.unique(passage * np.int64(n) + at[known])
-                passage, word = cells // n, cells % n
-                if not len(cells):
+                words = np.sort(_step_words(at, heads, n), axis=1)
+                words[:, 1:][words[:, 1:] == words[:, :-1]] = n  # each word counts once in a passage
+                passage, nth = np.nonzero(words < n)
+                word = words[passage, nth]
+                if not len(word):
                     continue
-                starts = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-                sums = np.zeros((len(heads), _RANK + 1), np.float32)
-                sums[passage[starts], :_RANK] = np.add.reduceat(random[word], starts, axis=0)
-                sums[:, _RANK] = 1
+                sums = np.ones((len(heads), _RANK + 1), np.float32)
+                sums[:, :_RANK] = _joined(random, words)
                 order = np.argsort(word, kind="stable")
                 own = word[order]
                 starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
@@ -111,60 +124,51 @@ def latent_axes(docs: DataFrame, items: Items, seed: int = 11, parts: int = 16)
     return (axes / np.maximum(np.linalg.norm(axes, axis=1, keepdims=True), 1e-9) * weight[:, None] ** 3).astype(np.float32)
 
 
-def common_words(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, a bit for each word of ``a``."""
+def word_bits(words: list[int]) -> dict[int, int]:
+    """For each distinct word, a bit for each place where it stands."""
     where: dict[int, int] = {}
-    for i, word in enumerate(a):
+    for i, word in enumerate(words):
         where[word] = where.get(word, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    row = full
-    for word in b:
-        hit = row & where.get(word, 0)
+    return where
+
+
+def common_words(where: dict[int, int], size: int, words: list[int]) -> int:
+    """Length of the longest common subsequence of ``words`` and the ``size`` words whose places ``where`` has."""
+    row = full = (1 << size) - 1
+    for places in filter(None, map(where.get, words)):
+        hit = row & places
         row = (row + hit | row - hit) & full
-    return len(a) - row.bit_count()
+    return size - row.bit_count()
 
 
 class Overlap:
-    """How many of an item's distinct words stand around a window, for many windows and items at once.
+    """Tells around which steps enough of an item's distinct words stand, for all steps and items at once.
 
     A word of an item is a bit; items of more than 64 distinct words take several columns of bits.
     """
 
     def __init__(self, items: Items, least: float) -> None:
-        sets = [np.unique(w) for w in items.words]
+        sets, size = [np.unique(w) for w in items.words], np.array([len(w) for w in items.words])
         columns = [-(-len(own) // 64) for own in sets]
         self._first = np.cumsum([0, *columns])
-        self._bits = np.zeros((len(items.vocabulary), self._first[-1]), np.uint64)
+        self._bits = np.zeros((len(items.vocabulary) + 1, self._first[-1]), np.uint64)
         for first, own in zip(self._first.tolist(), sets):
             nth = np.arange(len(own))
             self._bits[np.searchsorted(items.vocabulary, own), first + nth // 64] = np.uint64(1) << (nth % 64).astype(np.uint64)
-        size = np.array([len(w) for w in items.words])
         # Every distinct word that is missing leaves at least one place of the item unmatched.
-        self._least = np.array([len(s) for s in sets]) - (1 - least) * size
-        self._around = -(-size // _STEP)
-
-    def steps(self, places: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """The words of each item that each step has."""
-        known = np.flatnonzero(places < len(self._bits))
-        step = np.searchsorted(heads, known, "right") - 1
-        out = np.zeros((len(heads), self._bits.shape[1]), np.uint64)
-        if len(known):
-            starts = np.flatnonzero(np.concatenate(([True], step[1:] != step[:-1])))
-            out[step[starts]] = np.bitwise_or.reduceat(self._bits[places[known]], starts, axis=0)
-        return out
-
-    def enough(self, steps: np.ndarray, windows: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Whether the text around each window has enough words of the item beside it."""
-        found = np.zeros(len(windows), np.int64)
-        column, around = self._first[items], self._around[items]
-        for k in range(int(np.diff(self._first).max())):
-            own = np.flatnonzero(column + k < self._first[items + 1])
-            bits = np.zeros(len(own), np.uint64)
-            for far in range(-int(self._around.max()), int(self._around.max()) + 2):
-                near = np.flatnonzero((-far <= around[own]) & (far <= around[own] + 1) & (windows[own] + far >= 0) & (windows[own] + far < len(steps)))
-                bits[near] |= steps[windows[own[near]] + far, column[own[near]] + k]
-            found[own] += np.bitwise_count(bits)
-        return found >= self._least[items]
+        self._least = np.array([len(s) for s in sets]) - (1 - least) * size - 1e-9
+        self._around = np.repeat(-(-size // _STEP), columns)  # rises, as the items' sizes do
+
+    def enough(self, steps: np.ndarray) -> np.ndarray:
+        """For each step and item, whether the text around the step has enough words of the item."""
+        own, found = _joined(self._bits, steps, np.bitwise_or), np.empty((len(steps), len(self._around)), np.uint8)
+        for far in np.unique(self._around).tolist():
+            columns = slice(*np.searchsorted(self._around, [far, far + 1]))
+            near, span, width = np.pad(own[:, columns], ((far, far + 1), (0, 0))), 1, 2 * far + 2
+            while 2 * span <= width:
+                near, span = near[:-span] | near[span:], 2 * span
+            found[:, columns] = np.bitwise_count(near[: len(steps)] | near[width - span : width - span + len(steps)])
+        return np.add.reduceat(found, self._first[:-1], axis=1, dtype=np.int32) >= self._least
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.1, copied: float = 0.7, reworded: float = 0.5, least_words: int = 8, block: int = 500) -> DataFrame:
@@ -202,6 +206,7 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, table, wanted, owner = shared.value
         lists = [w.tolist() for w in items.words]
+        bits, answers = [word_bits(w) for w in lists], [set(w[-max(1, len(w) // 4) :]) for w in lists]
         overlap = Overlap(items, min(copied, reworded))
         for batch in batches:
             for piece in slices(batch, "text", 1 << 17):
@@ -209,8 +214,8 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
                 if not len(codes):
                     continue
                 heads, bounds = _steps(first)
-                places = _places(codes, items.vocabulary)
-                sums, steps = np.add.reduceat(table[places], heads, axis=0), overlap.steps(places, heads)
+                steps = _step_words(_places(codes, items.vocabulary), heads, len(items.vocabulary))
+                sums, enough = _joined(table, steps), overlap.enough(steps)
                 last = np.zeros(len(heads), bool)
                 last[bounds[1:][np.diff(bounds) > 0] - 1] = True
                 window = sums.copy()
@@ -218,18 +223,16 @@ def _search(docs: DataFrame, items: Items, axes: np.ndarray, cosine: float, copi
                 text = np.repeat(np.arange(len(first) - 1), np.diff(bounds))
                 best: dict[tuple[int, int], float] = {}
                 for lo in range(0, len(window), 4096):
-                    at, part = np.nonzero(unit(window[lo : lo + 4096]) @ wanted.T >= cosine)
-                    near = np.column_stack([at, part])[overlap.enough(steps, lo + at, owner[part])]
-                    for w, part in near.tolist():
+                    near = (unit(window[lo : lo + 4096]) @ wanted.T >= cosine) & enough[lo : lo + 4096, owner]
+                    for w, part in np.argwhere(near).tolist():
                         i, t = int(owner[part]), int(text[lo + w])
                         size = len(lists[i])
                         if best.get((t, i), 0) >= 1:
                             continue
                         at = int(heads[lo + w])
                         region = codes[max(int(first[t]), at - size) : min(int(first[t + 1]), at + 2 * _STEP + size)].tolist()
-                        common = common_words(lists[i], region) / size
-                        answer = set(lists[i][-max(1, size // 4) :])
-                        if common >= copied or common >= reworded and len(answer.intersection(region)) >= 0.75 * len(answer):
+                        common = common_words(bits[i], size, region) / size
+                        if common >= copied or common >= reworded and len(answers[i].intersection(region)) >= 0.75 * len(answers[i]):
                             best[t, i] = max(best.get((t, i), 0), common)
                 ids = piece.column("doc_id")
                 yield pa.RecordBatch.from_pydict({
