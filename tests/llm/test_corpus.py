@@ -107,6 +107,19 @@ def test_variants_of_one_text_link_only_if_similar(spark):
     assert 2 < len(set(group)) < 150
 
 
+def test_pairs_across_groups_come_from_few_blocks(spark):
+    """Variants of one text share most blocks; a possible pair must not come back from each of them."""
+    base, rng = words(8, 300).split(), random.Random(9)
+    texts = [" ".join(w if rng.random() > 0.03 else f"{w}x" for w in base) for _ in range(40)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    signed = similar._signatures(docs)
+    sets = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+    members = similar._meetings(docs, 4, 75).where("key is not null").select("key", "a")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    pairs = similar._across(members, groups, docs, sets, 64, 75)
+    assert 0 < pairs.distinct().count() <= pairs.count() <= 2 * pairs.distinct().count()
+
+
 def test_small_similar_sets_meet_even_if_all_fall_into_one_block():
     """Codes this small share their block in every size band."""
     for size in range(1, 13):

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ _TINY = 64
 _CLASSES = 4
 #: Sets of up to this many elements have a key for each element, too.
 _SINGLES = 16
+#: Open blocks that a set carries along, and the number that stands for no block.
+_LOWEST, _NONE = 8, np.iinfo(np.int64).max
 
 
 def set_code(codes: np.ndarray) -> int:
@@ -266,21 +269,25 @@ def _across(members: DataFrame, groups: DataFrame, docs: DataFrame, sets: DataFr
     others. Large blocks are split into chunks that each see those few. Many
     variants of one text share most blocks without being similar to each other;
     what only one of them has tells them apart, as all of it adds to a pair's
-    difference.
+    difference. A pair that shares many blocks is given by one of them only:
+    the first among the few lowest open blocks that each set carries along.
     """
 
     def compare(_: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(rows)).sort_by("key")
         key, a, group, n, lone = (table[c].to_numpy() for c in ("key", "a", "component", "n", "lone"))
         few, bits = table["few"].to_numpy(), table["bits"].to_pylist()
+        low = pc.list_flatten(table["low"]).to_numpy().reshape(-1, _LOWEST)
         heads = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         found = set()
         for lo, hi in zip(heads.tolist(), [*heads[1:].tolist(), len(key)]):
-            sketch, size, own, single = _folded(bits[lo:hi]), n[lo:hi], a[lo:hi], lone[lo:hi]
+            sketch, size, own, single, blocks = _folded(bits[lo:hi]), n[lo:hi], a[lo:hi], lone[lo:hi], low[lo:hi]
             for i in np.flatnonzero(few[lo:hi]).tolist():
                 fit = (group[lo:hi] != group[lo + i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
                 at = np.flatnonzero(fit & (single + single[i] <= most_difference(size + size[i], percent)))
                 near = at[np.bitwise_count(sketch[at] ^ sketch[i]).sum(1) <= most_difference(size[at] + size[i], percent)]
+                both = np.where(np.isin(blocks[near], blocks[i]), blocks[near], _NONE).min(1)
+                near = near[(both == key[lo]) | (both == _NONE)]
                 found.update((min(x, own[i]), max(x, own[i])) for x in own[near])
         yield pa.RecordBatch.from_pydict({"a": pa.array([int(x) for x, _ in found], pa.int64()), "b": pa.array([int(x) for _, x in found], pa.int64())})
 
@@ -289,11 +296,15 @@ def _across(members: DataFrame, groups: DataFrame, docs: DataFrame, sets: DataFr
     open_ = parts.agg(F.max_by("component", "size").alias("main"), F.count("*").alias("parts"), F.sum("size").alias("size")).where("parts > 1")
     chunks = F.ceil(F.col("size") / chunk).cast("int")
     rows = stored(labelled.join(open_, "key").withColumn("few", F.col("component") != F.col("main")), "open")
-    met = stored(sets.join(rows.select(F.col("a").alias("set_id")).distinct(), "set_id"), "met")
-    met = met.join(_lone_elements(docs, met), "set_id", "left").select(F.col("set_id").alias("a"), "n", "bits", F.coalesce("lone", F.lit(0)).alias("lone"))
+    keys = F.array_sort(F.collect_set("key"))
+    lowest = rows.groupBy(F.col("a").alias("set_id")).agg(keys.alias("_keys")).select(
+        "set_id", F.array(*(F.get("_keys", F.least(F.lit(k), F.size("_keys") - 1)) for k in range(_LOWEST))).alias("low")
+    )
+    met = stored(sets.join(lowest, "set_id"), "met")
+    met = met.join(_lone_elements(docs, met), "set_id", "left").select(F.col("set_id").alias("a"), "n", "bits", "low", F.coalesce("lone", F.lit(0)).alias("lone"))
     copies = F.when(F.col("few"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(F.pmod(F.xxhash64("a"), chunks).cast("int")))
     rows = rows.select("key", "a", "component", "few", F.explode(copies).alias("chunk")).join(met, "a")
-    return rows.groupBy(F.pmod("key", F.lit(4 * buckets)), "chunk").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return rows.groupBy(F.pmod("key", F.lit(4 * buckets)), "chunk").applyInArrow(compare, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -323,7 +334,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     apart = close.join(label("a"), "a", "left").join(label("b"), "b", "left").where("not (in_a <=> in_b) or in_a is null").select("a", "b")
     more = stored(_links(stored(apart, "apart"), docs, sets, percent), "links")
     groups = stored(components(first.union(more)), "groups")
-    gaps = stored(_across(meetings.where("key is not null").select("key", "a"), groups, docs, sets, buckets, percent), "gaps")
+    gaps = stored(_across(meetings.where("key is not null").select("key", "a"), groups, docs, sets, buckets, percent).distinct(), "gaps")
     last = _links(gaps, docs, sets, percent)
     groups = components(first.union(more).union(last))
 
