@@ -173,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = part_encoder(tokenizer_file), np.uint32(end_id).tobytes()
         for batch in batches:
-            for part in slices(batch, "text", 1 << 22):
+            for part in slices(batch, "text", 1 << 20):
                 rows: list[tuple] = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                     ids = encoder.encode(text) + end

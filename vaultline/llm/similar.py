@@ -138,7 +138,7 @@ def _folded(bits: list[bytes]) -> np.ndarray:
 def _signatures(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 1 << 20):
                 sets = shingle_sets(piece.column("text"))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": piece.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
@@ -168,7 +168,7 @@ def _meetings(docs: DataFrame, buckets: int, percent: int) -> DataFrame:
             })
 
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 1 << 20):
                 for codes in shingle_sets(piece.column("text")):
                     own = set_code(codes)
                     if len(codes) and own not in seen:
@@ -176,7 +176,7 @@ def _meetings(docs: DataFrame, buckets: int, percent: int) -> DataFrame:
                         keys.append(block_keys(codes, percent))
                         ids.append(np.full(len(keys[-1]), own, np.int64))
                         size += len(ids[-1])
-                if size > 1 << 21:
+                if size > 1 << 19:
                     yield flush()
                     keys, ids, size = [], [], 0
         if size:
@@ -226,7 +226,7 @@ def _lone_elements(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 1 << 20):
                 own = shingle_sets(piece.column("text"))
                 names = np.repeat(np.array([set_code(s) for s in own], np.int64), [len(s) for s in own])
                 yield pa.RecordBatch.from_pydict({"set_id": pa.array(names), "code": pa.array(np.concatenate(own).view(np.int64))})
@@ -241,7 +241,7 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int) ->
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 1 << 20):
                 own = shingle_sets(piece.column("text"))
                 yield pa.RecordBatch.from_pydict({"set_id": pa.array([set_code(s) for s in own], pa.int64()), "codes": pa.array([s.tobytes() for s in own], pa.binary())})
 
@@ -321,7 +321,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     sets = stored(sets, "sets")
     elements = sets.agg(F.sum("n")).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), elements // (1 << 22))
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), elements // (1 << 20))
 
     meetings = stored(_meetings(docs, buckets, percent), "meetings")
     close = stored(_close(meetings.where("key is null").select("a", "b").distinct(), sets, percent), "close")
